@@ -1,0 +1,5 @@
+-- Clients with every combination of their phones and emails.
+SELECT c.client_id, c.first_name, c.last_name, p.phone_number, e.email
+FROM wh_clients c
+LEFT JOIN wh_client_phones p ON c.client_id = p.person_id
+LEFT JOIN wh_client_emails e ON c.client_id = e.person_id

@@ -1,0 +1,3 @@
+-- The open-ended version of every product.
+SELECT product_id, product_name, product_line, product_description, price, date_from
+FROM wh_products WHERE is_current
