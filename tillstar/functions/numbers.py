@@ -18,7 +18,11 @@ _INT_MAX = 2147483647
 def parse_number(c) -> Column:
     """The text as a double, ignoring surrounding white space; null if it is
     not a decimal number."""
-    text = strip_space(F.col(c) if isinstance(c, str) else c)
+    return parse_trimmed_number(strip_space(F.col(c) if isinstance(c, str) else c))
+
+
+def parse_trimmed_number(text: Column) -> Column:
+    """As :func:`parse_number` for text already stripped of white space."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 

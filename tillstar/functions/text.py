@@ -6,9 +6,13 @@ from pyspark.sql import Column, functions as F
 
 from tillstar.schemas import NA_TOKENS
 
-# Leading or trailing runs of Unicode white space (tabs, no-break spaces and
-# the like); plain trim() only removes the ASCII space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                 + "".join(chr(c) for c in range(0x2000, 0x200B))
+                 + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -28,8 +32,9 @@ def missing_to_null(c) -> Column:
 
 
 def strip_space(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (plain trim() only
+    removes the ASCII space)."""
+    return F.trim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def full_name(first, last) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillstar.functions import (
-    int_in_range, is_missing, missing_to_null, normalize_phone, parse_number,
+    int_in_range, is_missing, missing_to_null, normalize_phone, parse_number, parse_trimmed_number,
     parse_sale_date, parse_sale_time, strip_space,
 )
 from tillstar.schemas import (
@@ -36,24 +36,9 @@ def na_token_nulls(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
                          for c in feed.columns])
 
 
-def _dedup_key(c: str) -> Column:
-    value = missing_to_null(c)
-    if c in NUMERIC_DEDUP_COLUMNS:
-        number = parse_number(value)
-        return F.struct(number.alias("n"), F.when(number.isNull(), value).alias("t"))
-    return value
-
-
-def duplicate_flag(feed: DataFrame, file_col: str = "source_file") -> Column:
-    """True for every row that repeats an earlier row (lower row_idx) of the
-    same file; tokens are null, null equals null, numbers compare by value."""
-    w = Window.partitionBy(F.col(file_col), *[_dedup_key(c) for c in FEED_COLUMNS]).orderBy("row_idx")
-    return F.row_number().over(w) > 1
-
-
 def dedup_rows(feed: DataFrame) -> DataFrame:
     """One row per repeated copy: source_file, row_idx, error='duplicate'."""
-    return (feed.select(*FILE_KEY, duplicate_flag(feed).alias("_dup"))
+    return (flag_duplicates(_prepared(feed, "source_file"))
             .filter("_dup").select(*FILE_KEY, F.lit("duplicate").alias("error")))
 
 
@@ -165,62 +150,118 @@ def require_positive(feed: DataFrame) -> DataFrame:
             .select(*FILE_KEY, F.lit("negative_value").alias("error")))
 
 
+_NUMERIC_KEY = {"invoice_id": "_inv", "unit_price": "_price", "quantity": "_qty",
+                "phone_number": "_phone_num"}
+
+
+def _prepared(feed: DataFrame, file_col: str) -> DataFrame:
+    """Missing-value tokens as nulls plus the four parsed numbers, which the
+    duplicate key needs; the rest of the parsing happens after the shuffle."""
+    nulled = feed.select(F.col(file_col).alias("source_file"), F.col("row_idx"),
+                         *[missing_to_null(c).alias(c) for c in FEED_COLUMNS])
+    trimmed = nulled.select("*", *[strip_space(c).alias(alias + "_t") for c, alias in _NUMERIC_KEY.items()])
+    return trimmed.select(
+        "source_file", "row_idx", *FEED_COLUMNS,
+        *[parse_trimmed_number(F.col(alias + "_t")).alias(alias) for alias in _NUMERIC_KEY.values()])
+
+
+def _dedup_key_columns() -> list[str]:
+    return ["source_file", *[c for c in FEED_COLUMNS if c not in _NUMERIC_KEY],
+            *_NUMERIC_KEY.values(), *[f"_text_{c}" for c in _NUMERIC_KEY]]
+
+
+def _with_text_keys(df: DataFrame) -> DataFrame:
+    """Raw text of a numeric column, kept in the key only where it does not
+    parse, so 10 and 10.0 are equal but 'abc' and 'abd' are not."""
+    for c, num in _NUMERIC_KEY.items():
+        df = df.withColumn(f"_text_{c}", F.when(F.col(num).isNull(), F.col(c)))
+    return df
+
+
+def flag_duplicates(prepared: DataFrame) -> DataFrame:
+    """Adds ``_dup``: the row repeats a lower row_idx of the same file.
+
+    The row content is one struct column, whose equality treats null fields
+    as equal. The first row_idx of every (file, content) is found by a
+    grouped minimum, whose partial aggregation collapses copies before the
+    shuffle, and joined back on (file, content). A hot group of copies
+    becomes a skewed join key that adaptive execution splits."""
+    keys = _dedup_key_columns()
+    keyed = _with_text_keys(prepared).withColumn("_content", F.struct(*[F.col(k) for k in keys[1:]]))
+    firsts = (keyed.groupBy("source_file", "_content").agg(F.min("row_idx").alias("_first"))
+              .withColumnRenamed("source_file", "_first_file").withColumnRenamed("_content", "_first_content"))
+    cond = (keyed["source_file"] == firsts["_first_file"]) & (keyed["_content"] == firsts["_first_content"])
+    joined = keyed.join(firsts.hint("shuffle_hash"), cond, "inner")
+    return (joined.withColumn("_dup", F.col("row_idx") != F.col("_first"))
+            .drop("_first", "_first_file", "_first_content", "_content",
+                  *[f"_text_{c}" for c in _NUMERIC_KEY]))
+
+
+def parse_rest(flagged: DataFrame) -> DataFrame:
+    """Parses the remaining cells once: repaired and trimmed text, dates,
+    times and the missing-cell count."""
+    return flagged.select(
+        "*",
+        strip_space(normalize_phone(F.col("phone_number"))).alias("_phone"),
+        strip_space(F.col("email")).alias("_email"),
+        *[strip_space(F.col(c)).alias("_" + c) for c in NAME_COLUMNS],
+        parse_sale_date(F.col("sale_date")).alias("_date"),
+        parse_sale_time(F.col("sale_time")).alias("_time"),
+        sum((F.col(c).isNull().cast("int") for c in FEED_COLUMNS), F.lit(0)).alias("_missing"))
+
+
 def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Every feed row with its staging values and its ``errors`` array.
 
     ``errors`` is empty for a kept row; otherwise it holds the errors of the
     first rule that rejects the row (``missing_value`` once per missing
-    cell). The one shuffle is the duplicate window.
+    cell). Every cell is parsed once.
     """
-    k = number_checks()
-    phone = strip_space(normalize_phone("phone_number"))
-    email = strip_space("email")
-    names = {c: strip_space(c) for c in NAME_COLUMNS}
-    order_date = parse_sale_date("sale_date")
-    order_time = parse_sale_time("sale_time")
-    missing = missing_count()
+    parsed = parse_rest(flag_duplicates(_prepared(feed, file_col)))
+    inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
     names_ok = F.lit(True)
     for c in NAME_COLUMNS:
-        names_ok = names_ok & name_ok(names[c])
+        names_ok = names_ok & name_ok(F.col("_" + c))
 
     def one(name):
         return F.array(F.lit(name))
 
     errors = (F.when(F.col("_dup"), one("duplicate"))
-              .when(missing > 0, F.array_repeat(F.lit("missing_value"), missing))
-              .when(~k["invoice_ok"], one("invalid_invoice_id"))
-              .when(~k["price_ok"], one("invalid_price"))
-              .when(~k["quantity_ok"], one("invalid_quantity"))
-              .when(order_date.isNull(), one("invalid_date"))
-              .when(order_time.isNull(), one("invalid_time"))
-              .when(~email_ok(email), one("invalid_email"))
-              .when(~phone_ok(phone), one("invalid_phone"))
+              .when(F.col("_missing") > 0, F.array_repeat(F.lit("missing_value"), F.col("_missing")))
+              .when(inv.isNull() | ~int_in_range(inv), one("invalid_invoice_id"))
+              .when(price.isNull(), one("invalid_price"))
+              .when(qty.isNull() | ~int_in_range(qty), one("invalid_quantity"))
+              .when(F.col("_date").isNull(), one("invalid_date"))
+              .when(F.col("_time").isNull(), one("invalid_time"))
+              .when(~email_ok(F.col("_email")), one("invalid_email"))
+              .when(~phone_ok(F.col("_phone")), one("invalid_phone"))
               .when(~names_ok, one("invalid_person_name"))
-              .when(~positive_ok(k["price"], k["quantity"]), one("negative_value"))
+              .when(~positive_ok(price, qty), one("negative_value"))
               .otherwise(F.array().cast("array<string>")))
-    flagged = feed.withColumn("_dup", duplicate_flag(feed, file_col))
     staged = {
-        "invoice_id": k["invoice"].try_cast("int"),
+        "invoice_id": inv.try_cast("int"),
         "branch_name": F.col("branch"),
         "city": F.col("city"),
-        "client_fname": names["first_name"],
-        "client_lname": names["last_name"],
-        "salesman_fname": names["salesman_firstname"],
-        "salesman_lname": names["salesman_lastname"],
-        "client_email": email,
-        "client_phone": phone,
+        "client_fname": F.col("_first_name"),
+        "client_lname": F.col("_last_name"),
+        "salesman_fname": F.col("_salesman_firstname"),
+        "salesman_lname": F.col("_salesman_lastname"),
+        "client_email": F.col("_email"),
+        "client_phone": F.col("_phone"),
         "product_name": F.col("product"),
         "product_line": F.col("product_line"),
-        "product_price": k["price"].try_cast("float"),
-        "amount": k["quantity"].try_cast("int"),
-        "order_date": order_date,
-        "order_time": order_time,
+        "product_price": price.try_cast("float"),
+        "amount": qty.try_cast("int"),
+        "order_date": F.col("_date"),
+        "order_time": F.col("_time"),
         "payment_method": F.col("payment"),
     }
-    return flagged.select(
-        F.col(file_col).alias("source_file"), "row_idx",
-        *[F.when(F.size(errors) == 0, expr).alias(name) for name, expr in staged.items()],
-        errors.alias("errors"))
+    judged = parsed.withColumn("errors", errors)
+    kept = F.size("errors") == 0
+    return judged.select(
+        "source_file", "row_idx",
+        *[F.when(kept, expr).alias(name) for name, expr in staged.items()],
+        "errors")
 
 
 def kept_rows(judged: DataFrame) -> DataFrame:

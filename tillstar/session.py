@@ -22,9 +22,14 @@ _RECOMMENDED = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillstar",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, skew handling and UTC time."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """A session with adaptive execution, skew handling and UTC time.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs
+    every task."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
