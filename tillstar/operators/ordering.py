@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def _late() -> Column:
+def _late(data_type) -> Column:
     """A time after every landing: files missing from the listing sort last."""
-    return F.lit("9999-12-31 00:00:00").cast("timestamp")
+    return F.lit("9999-12-31 00:00:00").cast(data_type)
 
 
 def with_file_order(feed: DataFrame, landed_files: DataFrame,
@@ -33,7 +33,8 @@ def with_file_order(feed: DataFrame, landed_files: DataFrame,
         F.col("path").alias("_lf_path"))
     joined = feed.join(files, feed[file_col] == files["_lf_name"], "left")
     return (joined
-            .withColumn("file_modified_at", F.coalesce(F.col("_lf_modified_at"), _late()))
+            .withColumn("file_modified_at", F.coalesce(F.col("_lf_modified_at"),
+                                                       _late(landed_files.schema["modified_at"].dataType)))
             .withColumn("file_path", F.coalesce("_lf_path", F.col(file_col)))
             .drop("_lf_name", "_lf_modified_at", "_lf_path"))
 

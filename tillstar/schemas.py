@@ -135,8 +135,8 @@ WAREHOUSE_SCHEMAS = {
     "etl_batch": T.StructType([
         T.StructField("batch_id", T.LongType()),
         T.StructField("source_name", T.StringType()),
-        T.StructField("start_time", T.TimestampType()),
-        T.StructField("finish_time", T.TimestampType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("finish_time", T.TimestampNTZType()),
         T.StructField("etl_errors", T.StringType()),
     ]),
     "orders": T.StructType([
