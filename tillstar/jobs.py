@@ -12,7 +12,7 @@ from tillstar.plans import cleaning, daily, reports, synth, views
 from tillstar.plans.load import LOAD_ORDER, BatchLoad
 from tillstar.plans.store import WarehouseStore
 from tillstar.schemas import STAGING_COLUMNS, STAGING_SCHEMA
-from tillstar.session import new_work_dir
+from tillstar.session import checkpoint_root, new_work_dir
 from tillstar.sources import files, landing
 from tillstar.sources.tables import (
     WAREHOUSE_FILES, read_feed, read_landed_files, read_table, read_warehouse,
@@ -154,13 +154,22 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- shared inputs
 
-def _clean(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
-    """Kept rows of every landed file (or of one file), with landing order."""
+def _clean(spark: SparkSession, data_dir: str, file_name: str | None = None,
+           reused: bool = False) -> DataFrame:
+    """Kept rows of every landed file (or of one file), with landing order.
+
+    A job that reads the clean rows several times (one scan per load step
+    or scalar) gets them checkpointed once to the shared checkpoint folder,
+    so the cleaning chain runs once per job."""
     feed = read_feed(spark, data_dir)
     if file_name is not None:
         feed = feed.filter(F.col("source_file") == file_name)
     kept, _ = cleaning.clean_feed(feed)
-    return ordering.with_file_order(kept, read_landed_files(spark, data_dir))
+    clean = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
+    if reused:
+        checkpoint_root(spark)
+        clean = clean.checkpoint()
+    return clean
 
 
 def _newest_name(spark: SparkSession, data_dir: str) -> str:
@@ -178,7 +187,7 @@ def _batch_plan(spark: SparkSession, data_dir: str, file_name: str | None = None
     wh = read_warehouse(spark, data_dir)
     if batch_id is None:
         batch_id = next_batch_id_value(wh["etl_batch"])
-    return BatchLoad(wh, _clean(spark, data_dir, file_name), batch_id)
+    return BatchLoad(wh, _clean(spark, data_dir, file_name, reused=True), batch_id)
 
 
 def next_batch_id_value(etl_batch: DataFrame) -> int:
@@ -304,7 +313,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """New client names whose phone and email are also unknown."""
     wh = read_warehouse(spark, data_dir)
-    return dimensions.load_clients(_clean(spark, data_dir), wh["clients"], wh["client_phones"], wh["client_emails"])
+    return dimensions.load_clients(_clean(spark, data_dir, reused=True), wh["clients"], wh["client_phones"],
+                                   wh["client_emails"])
 
 
 def _clients_after(spark, data_dir, clean, wh):
@@ -315,14 +325,14 @@ def _clients_after(spark, data_dir, clean, wh):
 def load_client_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown emails with their owners (null when the name has no client)."""
     wh = read_warehouse(spark, data_dir)
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, reused=True)
     return dimensions.load_client_emails(clean, _clients_after(spark, data_dir, clean, wh), wh["client_emails"])
 
 
 def load_client_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown phones of named clients."""
     wh = read_warehouse(spark, data_dir)
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, reused=True)
     return dimensions.load_client_phones(clean, _clients_after(spark, data_dir, clean, wh), wh["client_phones"])
 
 
@@ -352,7 +362,7 @@ def scd2_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numbered_versions(spark, data_dir):
     products = read_table(spark, data_dir, "wh_products")
-    new = history.scd2_new_versions(history.price_first_seen(_clean(spark, data_dir)), products)
+    new = history.scd2_new_versions(history.price_first_seen(_clean(spark, data_dir, reused=True)), products)
     return products, history.number_versions(new, products)
 
 
@@ -499,7 +509,7 @@ def shared_phone_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client records linked by shared phones or emails."""
     wh = read_warehouse(spark, data_dir)
-    return identity.client_identity_clusters(_clean(spark, data_dir), wh["clients"], wh["client_phones"],
+    return identity.client_identity_clusters(_clean(spark, data_dir, reused=True), wh["clients"], wh["client_phones"],
                                              wh["client_emails"])
 
 

@@ -182,19 +182,21 @@ def flag_duplicates(prepared: DataFrame) -> DataFrame:
     """Adds ``_dup``: the row repeats a lower row_idx of the same file.
 
     The row content is one struct column, whose equality treats null fields
-    as equal. The first row_idx of every (file, content) is found by a
-    grouped minimum, whose partial aggregation collapses copies before the
-    shuffle, and joined back on (file, content). A hot group of copies
-    becomes a skewed join key that adaptive execution splits."""
+    as equal. A grouped minimum finds the first row_idx of every (file,
+    content); its partial aggregation collapses copies before the shuffle,
+    so a hot group of copies costs one row. The first rows are then marked
+    by a join on (source_file, row_idx), a key with one row per feed row, so
+    no join key is hot and no content is compared twice."""
     keys = _dedup_key_columns()
-    keyed = _with_text_keys(prepared).withColumn("_content", F.struct(*[F.col(k) for k in keys[1:]]))
-    firsts = (keyed.groupBy("source_file", "_content").agg(F.min("row_idx").alias("_first"))
-              .withColumnRenamed("source_file", "_first_file").withColumnRenamed("_content", "_first_content"))
-    cond = (keyed["source_file"] == firsts["_first_file"]) & (keyed["_content"] == firsts["_first_content"])
-    joined = keyed.join(firsts.hint("shuffle_hash"), cond, "inner")
-    return (joined.withColumn("_dup", F.col("row_idx") != F.col("_first"))
-            .drop("_first", "_first_file", "_first_content", "_content",
-                  *[f"_text_{c}" for c in _NUMERIC_KEY]))
+    content = F.struct(*[F.col(k) for k in keys[1:]])
+    keyed = _with_text_keys(prepared)
+    firsts = (keyed.groupBy("source_file", content.alias("_content"))
+              .agg(F.min("row_idx").alias("row_idx"))
+              .select("source_file", "row_idx").distinct()
+              .withColumn("_is_first", F.lit(True)))
+    joined = keyed.join(firsts, ["source_file", "row_idx"], "left")
+    return (joined.withColumn("_dup", F.col("_is_first").isNull())
+            .drop("_is_first", *[f"_text_{c}" for c in _NUMERIC_KEY]))
 
 
 def parse_rest(flagged: DataFrame) -> DataFrame:
