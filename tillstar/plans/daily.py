@@ -17,7 +17,7 @@ def load_file(spark: SparkSession, store: WarehouseStore, listing: DataFrame, fi
               file_name: str, clock=None) -> DataFrame:
     """Cleans one file's feed rows, stages the kept rows (replacing the
     staging table), appends the rejects to the quarantine table and loads
-    the batch. Returns the audit row with rows_read added."""
+    the batch. Returns the audit row, which also holds rows_read."""
     batch_id = store.next_batch_id()
     judged = judge_rows(file_rows)
     staging = f"{store.root}/staging"
@@ -27,9 +27,7 @@ def load_file(spark: SparkSession, store: WarehouseStore, listing: DataFrame, fi
     kept = ordering.with_file_order(kept_rows(stored.filter(F.col("outcome") == "kept")), listing)
     rejected = rejected_rows(stored.filter(F.col("outcome") == "rejected"))
     store.write("quarantine", rejected, batch_id)
-    audit = store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id)
-    rows_read = stored.count()
-    return audit.withColumn("rows_read", F.lit(rows_read).cast("long"))
+    return store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id, rows_read=stored.count())
 
 
 def daily_sales_load(spark: SparkSession, listing: DataFrame, feed: DataFrame, store: WarehouseStore,

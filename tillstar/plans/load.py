@@ -112,7 +112,8 @@ class BatchLoad:
         return getattr(self, table)()
 
 
-def audit_row(batch_id: int, source_name: str, rejected: DataFrame, start, finish) -> DataFrame:
+def audit_row(batch_id: int, source_name: str, rejected: DataFrame, start, finish,
+              rows_read: int | None = None) -> DataFrame:
     """The finished audit row of a batch: its error log as one JSON object
     ('{}' when nothing was rejected) and the rejected-row count.
 
@@ -126,4 +127,5 @@ def audit_row(batch_id: int, source_name: str, rejected: DataFrame, start, finis
         F.lit(start).cast("timestamp_ntz").alias("start_time"),
         F.lit(finish).cast("timestamp_ntz").alias("finish_time"),
         F.coalesce(F.col("etl_errors"), F.lit("{}")).alias("etl_errors"),
-        F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"))
+        F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
+        F.lit(rows_read).cast("long").alias("rows_read"))

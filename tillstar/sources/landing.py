@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillstar.schemas import EXPECTED_HEADER
+from tillstar.sources.files import plain_local_files
 
 
 def list_landing(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
     """path, file_name, size_bytes, modified_at of the files directly in a
     folder whose names end with ``suffix`` (not recursive)."""
+    plain_local_files(spark, folder)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
              .option("recursiveFileLookup", "false").load(folder)
              .select("path", "length", "modificationTime"))
