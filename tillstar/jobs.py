@@ -548,3 +548,8 @@ def synth_sales_feed(spark: SparkSession, data_dir: str, n: int | None = None, s
 def inject_nulls(spark: SparkSession, data_dir: str, p: float = 0.01, seed: int = 42) -> DataFrame:
     """A copy of the feed with cells nulled at random with probability p."""
     return synth.inject_nulls(read_feed(spark, data_dir), p, seed)
+
+
+def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing cells per raw feed column."""
+    return reports.missing_cells(read_feed(spark, data_dir))
