@@ -8,15 +8,16 @@ and ``file_path`` (see :func:`tillstar.operators.ordering.with_file_order`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillstar.operators.ordering import landing_key, running_position
 
 
-def max_id(df: DataFrame, id_col: str) -> int:
-    """The largest id of a table, 0 when it is empty (one scalar)."""
-    value = df.agg(F.max(id_col)).first()[0]
-    return int(value or 0)
+def max_id(df: DataFrame, id_col: str) -> Column:
+    """The largest id of a table, 0 when it is empty, as a scalar subquery,
+    so it is computed inside the plan that uses it rather than by a
+    separate job."""
+    return df.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
 def first_appearance(clean: DataFrame, keys: list[str]) -> DataFrame:
@@ -24,10 +25,12 @@ def first_appearance(clean: DataFrame, keys: list[str]) -> DataFrame:
     return clean.groupBy(*keys).agg(F.min(landing_key()).alias("_first"))
 
 
-def assign_ids(new: DataFrame, id_col: str, start_after: int, order_cols=("_first",)) -> DataFrame:
-    """Adds ``id_col`` = start_after + 1, 2, ... in ``order_cols`` order."""
+def assign_ids(new: DataFrame, id_col: str, start_after, order_cols=("_first",)) -> DataFrame:
+    """Adds ``id_col`` = start_after + 1, 2, ... in ``order_cols`` order;
+    ``start_after`` is a number or a scalar Column."""
     ranked = running_position(new, list(order_cols), "_pos")
-    return ranked.withColumn(id_col, (F.lit(start_after) + F.col("_pos") + 1).cast("long")).drop("_pos")
+    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
+    return ranked.withColumn(id_col, (start + F.col("_pos") + 1).cast("long")).drop("_pos")
 
 
 def surrogate_keys(clean: DataFrame, existing: DataFrame, clean_keys: list[str],

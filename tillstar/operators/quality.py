@@ -19,6 +19,7 @@ from tillstar.functions import (
     int_in_range, is_missing, missing_to_null, normalize_phone, parse_number, parse_trimmed_number,
     parse_sale_date, parse_sale_time, strip_space,
 )
+from tillstar.session import checkpoint_root
 from tillstar.schemas import (
     EMAIL_PATTERN, FEED_COLUMNS, PERSON_NAME_PATTERN, PHONE_PATTERN,
     STAGING_COLUMNS,
@@ -38,7 +39,7 @@ def na_token_nulls(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
 
 def dedup_rows(feed: DataFrame) -> DataFrame:
     """One row per repeated copy: source_file, row_idx, error='duplicate'."""
-    return (flag_duplicates(_prepared(feed, "source_file"))
+    return (flag_duplicates(_spread(feed, "source_file"))
             .filter("_dup").select(*FILE_KEY, F.lit("duplicate").alias("error")))
 
 
@@ -165,6 +166,19 @@ def _prepared(feed: DataFrame, file_col: str) -> DataFrame:
         *[parse_trimmed_number(F.col(alias + "_t")).alias(alias) for alias in _NUMERIC_KEY.values()])
 
 
+def _spread(feed: DataFrame, file_col: str) -> DataFrame:
+    """The prepared feed hash-partitioned on (file, row_idx) and checkpointed.
+
+    Partitioning on a key with one row per feed row keeps every task the
+    same size whatever a file or a group of copies holds. The duplicate
+    check reads the result twice (its aggregation and its join back), and
+    the optimizer prunes the two reads differently, so without the
+    checkpoint the feed would be scanned and shuffled twice."""
+    checkpoint_root(feed.sparkSession)
+    spread = feed.repartition(F.col(file_col), F.col("row_idx"))
+    return _prepared(spread, file_col).checkpoint()
+
+
 def _dedup_key_columns() -> list[str]:
     return ["source_file", *[c for c in FEED_COLUMNS if c not in _NUMERIC_KEY],
             *_NUMERIC_KEY.values(), *[f"_text_{c}" for c in _NUMERIC_KEY]]
@@ -217,9 +231,12 @@ def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
 
     ``errors`` is empty for a kept row; otherwise it holds the errors of the
     first rule that rejects the row (``missing_value`` once per missing
-    cell). Every cell is parsed once.
+    cell). Every cell is parsed once. The feed is hash-partitioned once on
+    (file, row_idx), a key with one row per feed row, so no task is hot;
+    the duplicate check's aggregation and its join back both start from
+    that one exchange, and the join back adds no shuffle of the wide side.
     """
-    parsed = parse_rest(flag_duplicates(_prepared(feed, file_col)))
+    parsed = parse_rest(flag_duplicates(_spread(feed, file_col)))
     inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
     names_ok = F.lit(True)
     for c in NAME_COLUMNS:
