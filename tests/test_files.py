@@ -41,3 +41,31 @@ def test_header_check_names_the_problem(spark):
                                "replace(header, 'Email', 'Mail') AS header")
     got = {r.file_name: r.problem for r in landing.header_check(listing.union(swapped).union(wrong)).collect()}
     assert got == {"b.csv": "order", "c.csv": "names"}
+
+
+def test_landed_csv_reads_back_the_feed(spark, scratch):
+    import os
+    from tillstar.schemas import EXPECTED_HEADER
+    from tillstar.sources.feed_csv import read_landed_csv
+    rows = {"sales_2024-01-01 08:00:00_a.csv": [row(), row(city=" Avon "), row(email="")],
+            "b.csv": [row(invoice_id="9", payment='Ca"sh')]}
+    os.makedirs(f"{scratch}/land")
+    for name, values in rows.items():
+        with open(f"{scratch}/land/{name}", "w") as f:
+            f.write(",".join(EXPECTED_HEADER) + "\n")
+            for v in values:
+                f.write(",".join('"' + x.replace('"', '""') + '"' if x else "" for x in v) + "\n")
+    got = read_landed_csv(spark, f"{scratch}/land")
+    expected = feed_frame(spark, rows)
+    norm = lambda df: sorted(tuple("" if x is None else x for x in r) for r in df.collect())
+    assert norm(got.select(*expected.columns)) == norm(expected)
+
+
+def test_store_initialize_creates_empty_tables(spark, scratch):
+    from tillstar.plans.store import WarehouseStore
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    store.initialize()
+    tables = store.tables()
+    assert all(df.count() == 0 for df in tables.values())
+    assert "order_amount" in tables["order_lines"].columns
+    assert "wh_orders" in store.register_tables()
