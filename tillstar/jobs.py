@@ -440,7 +440,8 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir).filter(F.col("source_file") == file_name)
     kept, rejected = cleaning.clean_feed(feed)
     kept = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
-    return _store(spark, data_dir, "audit").load(kept, rejected, file_name)
+    audit = _store(spark, data_dir, "audit").load(kept, rejected, file_name)
+    return audit.select("batch_id", "source_name", "start_time", "finish_time", "etl_errors", "rejected")
 
 
 def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
