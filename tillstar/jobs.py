@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillstar.operators import dimensions, history, identity, integrity, ordering, quality
 from tillstar.plans import cleaning, daily, reports, synth, views
-from tillstar.plans.load import LOAD_ORDER, BatchLoad
+from tillstar.plans.load import BatchLoad
 from tillstar.plans.store import WarehouseStore
 from tillstar.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tillstar.session import checkpoint_root, new_work_dir
@@ -453,10 +453,7 @@ def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
     store = _store(spark, data_dir, "load")
     audit = store.load(kept, rejected, file_name)
-    batch = audit.first().batch_id
-    counts = [(name, store._appended(name).filter(F.col("load_batch") == batch).count())
-              for name in [*LOAD_ORDER, "etl_batch"]]
-    return spark.createDataFrame(counts, "table_name string, rows_added bigint")
+    return store.rows_added(audit.first().batch_id)
 
 
 def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def load_file(spark: SparkSession, store: WarehouseStore, listing: DataFrame, fi
     kept = ordering.with_file_order(kept_rows(stored.filter(F.col("outcome") == "kept")), listing)
     rejected = rejected_rows(stored.filter(F.col("outcome") == "rejected"))
     store.write("quarantine", rejected, batch_id)
-    return store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id, rows_read=stored.count())
+    return store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id, rows_read=stored.count(),
+                      materialized=True)
 
 
 def daily_sales_load(spark: SparkSession, listing: DataFrame, feed: DataFrame, store: WarehouseStore,
