@@ -223,7 +223,7 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     they are written to a quarantine list before any cleaning."""
     bad = landing.header_check(read_landed_files(spark, data_dir))
     out = new_work_dir(spark, "quarantined-files")
-    bad.write.mode("overwrite").parquet(out)
+    bad.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -234,7 +234,7 @@ def clean_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "cleaned")
     (judged.withColumn("outcome", F.when(F.size("errors") == 0, "kept").otherwise("rejected"))
      .repartition("outcome", "source_file").sortWithinPartitions("source_file", "row_idx")
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(out))
     stored = spark.read.parquet(out)
     return quality.kept_rows(stored.filter(F.col("outcome") == "kept"))
 
@@ -249,7 +249,7 @@ def staging_load(spark: SparkSession, data_dir: str, file_name: str | None = Non
     else:
         kept = _clean(spark, data_dir, file_name).select(*STAGING_COLUMNS)
     out = new_work_dir(spark, "staging")
-    kept.write.mode("overwrite").parquet(out)
+    kept.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -317,7 +317,8 @@ def load_clients(spark: SparkSession, data_dir: str) -> DataFrame:
                                    wh["client_emails"])
 
 
-def _clients_after(spark, data_dir, clean, wh):
+def _clients_after(clean, wh):
+    """Stored clients plus the batch's new clients."""
     new = dimensions.load_clients(clean, wh["clients"], wh["client_phones"], wh["client_emails"])
     return wh["clients"].select("client_id", "first_name", "last_name").unionByName(new)
 
@@ -326,14 +327,14 @@ def load_client_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown emails with their owners (null when the name has no client)."""
     wh = read_warehouse(spark, data_dir)
     clean = _clean(spark, data_dir, reused=True)
-    return dimensions.load_client_emails(clean, _clients_after(spark, data_dir, clean, wh), wh["client_emails"])
+    return dimensions.load_client_emails(clean, _clients_after(clean, wh), wh["client_emails"])
 
 
 def load_client_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown phones of named clients."""
     wh = read_warehouse(spark, data_dir)
     clean = _clean(spark, data_dir, reused=True)
-    return dimensions.load_client_phones(clean, _clients_after(spark, data_dir, clean, wh), wh["client_phones"])
+    return dimensions.load_client_phones(clean, _clients_after(clean, wh), wh["client_phones"])
 
 
 def load_salesmen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,14 @@ from tillstar.sources import landing
 
 def load_file(spark: SparkSession, store: WarehouseStore, listing: DataFrame, file_rows: DataFrame,
               file_name: str, clock=None) -> DataFrame:
-    """Cleans one file's feed rows, stages the kept rows (replacing the
-    staging table), appends the rejects to the quarantine table and loads
-    the batch. Returns the audit row, which also holds rows_read."""
+    """Cleans one file's feed rows, stages them (the newest staging attempt
+    is the current staging table), appends the rejects to the quarantine
+    table and loads the batch. Returns the audit row, which also holds
+    rows_read."""
     batch_id = store.next_batch_id()
     judged = judge_rows(file_rows)
-    staging = f"{store.root}/staging"
-    (judged.withColumn("outcome", F.when(F.size("errors") == 0, "kept").otherwise("rejected"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(staging))
-    stored = spark.read.parquet(staging)
+    outcome = F.when(F.size("errors") == 0, "kept").otherwise("rejected")
+    stored = store.write("staging", judged.withColumn("outcome", outcome), batch_id)
     kept = ordering.with_file_order(kept_rows(stored.filter(F.col("outcome") == "kept")), listing)
     rejected = rejected_rows(stored.filter(F.col("outcome") == "rejected"))
     store.write("quarantine", rejected, batch_id)

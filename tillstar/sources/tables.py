@@ -25,20 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a table stored in fewer splits than the cluster has cores.
-
-    A table written as one large Parquet row group is scanned by one task,
-    and every row-local step fused into that scan runs single-threaded. Such
-    a table is round-robin repartitioned to the default parallelism; a large
-    table already arrives in many splits and is left alone, so no shuffle is
-    added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed: source_file, row_idx and the sixteen raw text columns."""
     return read_table(spark, data_dir, "sales_feed").select("source_file", "row_idx", *FEED_COLUMNS)
