@@ -71,3 +71,27 @@ def test_running_counts_equal_batch_counts(spark, scratch):
 
 def test_base_row_is_valid():
     assert len(BASE) == 16
+
+
+def test_stop_and_restart_equals_one_run(spark, scratch):
+    import shutil
+    full = f"{scratch}/full"
+    _land(full)
+    one = WarehouseStore(spark, f"{scratch}/one")
+    ingest.incremental_ingest(spark, full, one, f"{scratch}/one_ckpt")
+    # the same files, landed in two steps with a stop in between
+    part = f"{scratch}/part"
+    os.makedirs(part)
+    names = sorted(os.listdir(full))
+    for name in names[:2]:
+        shutil.copy2(os.path.join(full, name), os.path.join(part, name))
+    two = WarehouseStore(spark, f"{scratch}/two")
+    first = ingest.incremental_ingest(spark, part, two, f"{scratch}/two_ckpt").count()
+    shutil.copy2(os.path.join(full, names[2]), os.path.join(part, names[2]))
+    second = ingest.incremental_ingest(spark, part, two, f"{scratch}/two_ckpt").count()
+    assert (first, second) == (2, 1)
+    for table in ["branches", "clients", "client_phones", "client_emails", "salesmen", "products", "orders",
+                  "order_lines"]:
+        a = one.table(table)
+        b = two.table(table)
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), table
