@@ -478,7 +478,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values longer than their declared width, in the warehouse and in the
     clean feed."""
-    kept, _ = cleaning.clean_feed(read_feed(spark, data_dir))
+    kept = _clean(spark, data_dir, reused=True)
     return integrity.check_column_bounds(read_warehouse(spark, data_dir), kept, WAREHOUSE_FILES)
 
 
@@ -524,7 +524,7 @@ def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_details_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail view from the clean feed with every line counted once."""
-    return reports.orders_details_exact(_clean(spark, data_dir))
+    return reports.orders_details_exact(_clean(spark, data_dir, reused=True))
 
 
 def approx_distinct_clients_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
