@@ -1,11 +1,6 @@
 """Client identity: records that share a phone or an email, transitively,
 are one real-world customer.
 
-Connected components are found by iterative minimum-label propagation over
-an edge table: every node takes the smallest label among itself and its
-neighbours until no label changes. Each round is a join and a grouped
-minimum (partial aggregation absorbs hub nodes such as a shared walk-in
-phone), and each round's labels are checkpointed to cut the lineage.
 Labels are prefixed so that any phone sorts before any email, and any email
 before a warehouse client id: a component's label is then its smallest
 phone, else its smallest email.
@@ -15,32 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tillstar.session import checkpoint_root
+from tillstar.operators.components import connected_components
 
 _PHONE, _EMAIL, _CLIENT = "0", "1", "3"
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) for every node of an undirected edge table (src, dst):
-    label = the smallest node id in its component."""
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both.src == labels.node)
-                   .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
-        updated = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), ["node"], "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        if updated.filter("_changed").limit(1).count() == 0:
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-    raise RuntimeError("connected components did not converge")
-
-
 def client_identity_clusters(clean: DataFrame, clients: DataFrame, phones: DataFrame,
                              emails: DataFrame) -> DataFrame:
     """One row per distinct (first name, last name, cluster): the cluster is
