@@ -6,12 +6,112 @@ compare between runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from tillstar.llm import byte_pairs, disclosure, importance, language_id, quality_rules
+from tillstar.llm.chat import format_chats, read_turns, unescape
+from tillstar.llm.decontamination import find_items
 from tillstar.llm.ngram_join import ngram_join
+from tillstar.llm.passages import repeated_passages
+from tillstar.llm.token_counts import TokenizerFile, count_tokens
 from tillstar.sources.tables import read_table
 
+#: Tokens that a document may have in a training window.
+TOKEN_LIMIT = 1024
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to labelled good ones (quality 1, not toxic);
+    85 of 100 are kept."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        (F.min("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")).filter("good and not toxic")
+    return importance.resample(docs, docs.join(good, "doc_id", "left_semi"), share=0.85)
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 of 100 four-word shingles."""
     return ngram_join(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests:
+    (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
+    entries = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    tokens = (byte_pairs.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), entries)
+              .select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256")))
+    return byte_pairs.decode(tokens, entries).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, over_limit) of every document."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return count_tokens(docs, TokenizerFile(tokenizer_file("byte_bpe_50k.json"))).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score); a fifth of the documents, by a checksum of
+    doc_id, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return language_id.predict(docs.drop("lang"), language_id.train(docs.filter("not held_out"))).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def passages_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of every span, joined by commas."""
+    names = F.array(*map(F.lit, disclosure.KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and disclosing terms of every document: (doc_id, n_email, n_ip, n_card,
+    n_phone, base_sha256, spans); base_sha256 covers the four patterns' spans."""
+    found = disclosure.find_disclosures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] < disclosure.KINDS.index("term"))
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.KINDS[:-1])],
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the learned rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.fit_rules(docs, read_table(spark, data_dir, "labels"))
+    return quality_rules.judge(docs, rules).select(
+        "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
+        "base_failed", "kept", "reason")
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text) and reads them back: digests of
+    the turns and of all text under the loss mask, with their sizes."""
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    said = unescape(F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"]), ""))
+    return (format_chats(rows).withColumns({"turns": read_turns(F.col("formatted")), "said": said})
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                    F.length("said").cast("long").alias("loss_chars"), F.sha2("said", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars"), "in_order"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
