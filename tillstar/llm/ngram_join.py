@@ -34,7 +34,7 @@ from tillstar.operators.components import connected_components
 from tillstar.session import checkpoint_root
 
 #: Counters for shingle frequencies; more of them tell apart rarer shingles.
-FREQUENCY_BUCKETS = 1 << 21
+FREQUENCY_BUCKETS = 1 << 22
 #: Up to this many sets that share a prefix shingle are paired directly.
 PAIRED = 256
 #: Sets compared with one another at a time.

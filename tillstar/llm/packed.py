@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame
 _PART = 1 << 15
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """The counts in as few bytes each as the largest one needs."""
+    kind = next(k for k in ("<u1", "<u2", "<u4", "<u8") if counts.max() <= np.iinfo(k).max)
+    return counts.astype(kind).tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, dtype=f"<u{len(packed) // size}").astype(np.int64)
+
+
 def count_tables(rows: DataFrame, tables: int, buckets: int,
                  found: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]) -> np.ndarray:
     """Counts of hashed features over all rows, as an array [tables, buckets].
@@ -41,21 +51,21 @@ def count_tables(rows: DataFrame, tables: int, buckets: int,
         for key, counts in enumerate(totals.reshape(-1, part)):
             if counts.any():
                 yield pa.RecordBatch.from_pydict({"part": pa.array([key], pa.int32()),
-                                                  "counts": pa.array([counts.astype("<u4").tobytes()], pa.binary())})
+                                                  "counts": pa.array([_pack(counts)], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for key, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                sums[key] = sums.get(key, 0) + np.frombuffer(counts.as_py(), dtype="<u4").astype(np.int64)
+                sums[key] = sums.get(key, 0) + _unpack(counts.as_py(), part)
         for key, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"part": pa.array([key], pa.int32()),
-                                              "counts": pa.array([counts.tobytes()], pa.binary())})
+                                              "counts": pa.array([_pack(counts)], pa.binary())})
 
     kind = "part int, counts binary"
     out = np.zeros((tables * parts, part), dtype=np.int64)
     for row in rows.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        out[row.part] = np.frombuffer(row.counts, dtype=np.int64)
+        out[row.part] = _unpack(row.counts, part)
     return out.reshape(tables, parts * part)[:, :buckets]
 
 
