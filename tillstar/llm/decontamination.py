@@ -1,6 +1,6 @@
 """Benchmark decontamination: documents that hold items of a benchmark.
 
-Every window of a document's words as long as an item, and as half of it, gets a
+Every window of a document's words about as long as an item, and as half of it, gets a
 64-bit SimHash; so do the first and last such windows of each item. Four tables of 16-bit
 blocks find all pairs of fingerprints that differ in three bits at most: one of
 the blocks must then be equal. An item with an edit in one place still has an
@@ -26,9 +26,10 @@ from tillstar.llm.shingles import Words, sliced
 RADIUS = 3
 #: Bytes of benchmark text that are sent to the executors at a time.
 ITEM_BYTES = 4 << 20
-#: Window lengths in words: each about a quarter more than the one before.
-_LENGTHS = sorted({math.ceil(5 * 1.25 ** i) for i in range(60)})
-_SLICE_BYTES = 1 << 18
+#: Window lengths in words: each half as much again as the one before, and none over 255,
+#: so that a window's count of any bit fits in a byte.
+_LENGTHS = [math.ceil(5 * 1.5 ** i) for i in range(10)]
+_SLICE_BYTES = 1 << 17
 
 
 def _length(words: int) -> int:
@@ -37,16 +38,19 @@ def _length(words: int) -> int:
 
 
 def _running_bits(words: np.ndarray) -> np.ndarray:
-    """For every place, how often each bit was set in the hashes before it (modulo 2**16)."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
+    """Sums of all hashes before each place, bit by bit: eight counters of a byte in every number.
+
+    Counters spill over into each other, but the difference of two sums is again
+    the exact count of each bit in between."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
+    sums = np.zeros((len(words) + 1, 8), dtype=np.uint64)
+    np.cumsum(bits, axis=0, out=sums[1:])
     return sums
 
 
 def _fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     """The SimHash of every window of ``length`` words: the bits that most words have set."""
-    most = (sums[length:] - sums[:-length]) > length // 2
+    most = (sums[length:] - sums[:-length]).view(np.uint8) > length // 2
     return np.packbits(most, axis=1).view(np.uint64).ravel()
 
 
@@ -77,14 +81,15 @@ class ItemIndex:
             blocks = prints.astype(np.uint64).view(np.uint16).reshape(-1, RADIUS + 1)
             order = np.argsort(blocks, axis=0, kind="stable")
             starts = [np.searchsorted(blocks[order[:, b], b], np.arange((1 << 16) + 1)) for b in range(RADIUS + 1)]
-            self.tables[length] = prints.astype(np.uint64), owners, places, order, starts
+            filled = [np.diff(s) > 0 for s in starts]
+            self.tables[length] = prints.astype(np.uint64), owners, places, order, starts, filled
 
     def near(self, prints: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """(window, mark): all pairs within the radius."""
-        marks, _, _, order, starts = self.tables[length]
+        marks, _, _, order, starts, filled = self.tables[length]
         windows, found = [], []
         for b, block in enumerate(prints.view(np.uint16).reshape(-1, RADIUS + 1).T):
-            hit = np.flatnonzero(starts[b][block.astype(np.int64) + 1] > starts[b][block])
+            hit = np.flatnonzero(filled[b][block])
             first, last = starts[b][block[hit]], starts[b][block[hit].astype(np.int64) + 1]
             counts = last - first
             at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
@@ -97,7 +102,7 @@ class ItemIndex:
     def search(self, words: Words, least: float) -> list[tuple[int, object, float, int, int]]:
         """(text, item, similarity, first word, end word): the best place of each item in each text."""
         sums, candidates = _running_bits(words.hashes), set()
-        for length, (_, owners, places, _, _) in self.tables.items():
+        for length, (_, owners, places, *_) in self.tables.items():
             if len(words.hashes) >= length:
                 windows, marks = self.near(_fingerprints(sums, length), length)
                 text = np.searchsorted(words.bounds, windows, side="right") - 1
