@@ -23,10 +23,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from tillstar.llm.merging import SPLIT_PATTERN, Memory, merge
+from tillstar.llm.merging import NEVER, SPLIT_PATTERN, Memory, merge
 
 #: Token ids that leave a task in one batch, about.
 _BATCH_TOKENS = 1 << 20
+_BYTES = [bytes([b]) for b in range(256)]
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -49,10 +50,10 @@ class PieceEncoder:
             self.automaton.add_word(entry.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.shorter = Memory(self._shorter)
-        self.fits = Memory(self._fits, limit=1_000_000)
+        self.fits = Memory(self._fits)
 
-    def _rank(self, a: bytes, b: bytes) -> int | None:
-        return self.ranks.get(a + b)
+    def _rank(self, a: bytes, b: bytes) -> int:
+        return self.ranks.get(a + b, NEVER)
 
     def _shorter(self, entry: bytes) -> int | None:
         """The longest vocabulary entry that begins ``entry`` and is shorter."""
@@ -60,7 +61,7 @@ class PieceEncoder:
 
     def _fits(self, pair: tuple[int, int]) -> bool:
         left, right = self.entries[pair[0]], self.entries[pair[1]]
-        return merge([bytes([b]) for b in left + right], self._rank) == [left, right]
+        return merge([_BYTES[b] for b in left + right], self._rank) == [left, right]
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)

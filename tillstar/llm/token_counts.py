@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from tillstar.llm.merging import SPLIT_PATTERN, Memory, merge
+from tillstar.llm.merging import NEVER, SPLIT_PATTERN, Memory, merge
 
 
 def byte_letters() -> dict[int, str]:
@@ -48,8 +48,8 @@ class TokenizerFile:
         found = (bytes(byte[c] for c in v) for v in whole)
         self.whole = frozenset(t for b in found if (t := b.decode("utf-8", "ignore")).encode() == b)
 
-    def rank(self, a: str, b: str) -> int | None:
-        return self.merges.get((a, b))
+    def rank(self, a: str, b: str) -> int:
+        return self.merges.get((a, b), NEVER)
 
 
 @functools.lru_cache(maxsize=1)
@@ -72,7 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, text_col: str = "tex
         def merged(piece: str) -> int:
             if piece in whole:
                 return 1
-            return len(merge(piece.encode().decode("latin-1").translate(letters), lambda a, b: merges.get((a, b))))
+            return len(merge(piece.encode().decode("latin-1").translate(letters), lambda a, b: merges.get((a, b), NEVER)))
 
         known, pieces = Memory(merged), regex.compile(SPLIT_PATTERN)
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
