@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_sale_date(c) -> Column:
@@ -22,6 +22,6 @@ def parse_sale_time(c) -> Column:
     h = F.regexp_extract(c, _TIME_SHAPE, 1)
     m = F.regexp_extract(c, _TIME_SHAPE, 2)
     s = F.regexp_extract(c, _TIME_SHAPE, 3)
-    ok = (c.rlike(_TIME_SHAPE) & (h.cast("int") <= 23) & (m.cast("int") <= 59)
-          & (s.cast("int") <= 59))
+    ok = (c.rlike(_TIME_SHAPE) & (h.try_cast("int") <= 23) & (m.try_cast("int") <= 59)
+          & (s.try_cast("int") <= 59))
     return F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(s, 2, "0")))

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillstar.session import checkpoint_root
+
 
 def _late(data_type) -> Column:
     """A time after every landing: files missing from the listing sort last."""
@@ -53,15 +55,18 @@ def running_position(df: DataFrame, order_cols: list, out: str,
     ``order_cols`` must order the rows totally. Rows are range-partitioned
     into ``buckets`` (default: the shuffle partition count) on the order key;
     the running sum is taken per bucket and shifted by the totals of earlier
-    buckets, a table of at most ``buckets`` rows.
+    buckets, a table of at most ``buckets`` rows. The bucketed rows are
+    checkpointed: bucket borders come from a sample, and rows and totals must see
+    the same ones.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_bucket", F.spark_partition_id())
-              .withColumn("_w", w_col.cast("long")))
+              .withColumn("_w", w_col.cast("long")).checkpoint())
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_run", F.sum("_w").over(within))

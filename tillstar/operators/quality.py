@@ -19,7 +19,6 @@ from tillstar.functions import (
     int_in_range, is_missing, missing_to_null, normalize_phone, parse_number, parse_trimmed_number,
     parse_sale_date, parse_sale_time, strip_space,
 )
-from tillstar.session import checkpoint_root
 from tillstar.schemas import (
     EMAIL_PATTERN, FEED_COLUMNS, PERSON_NAME_PATTERN, PHONE_PATTERN,
     STAGING_COLUMNS,
@@ -39,7 +38,7 @@ def na_token_nulls(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
 
 def dedup_rows(feed: DataFrame) -> DataFrame:
     """One row per repeated copy: source_file, row_idx, error='duplicate'."""
-    return (flag_duplicates(_spread(feed, "source_file"))
+    return (flag_duplicates(_prepared(feed, "source_file"))
             .filter("_dup").select(*FILE_KEY, F.lit("duplicate").alias("error")))
 
 
@@ -166,51 +165,35 @@ def _prepared(feed: DataFrame, file_col: str) -> DataFrame:
         *[parse_trimmed_number(F.col(alias + "_t")).alias(alias) for alias in _NUMERIC_KEY.values()])
 
 
-def _spread(feed: DataFrame, file_col: str) -> DataFrame:
-    """The prepared feed hash-partitioned on (file, row_idx) and checkpointed.
+def _content_hash(seed: int) -> Column:
+    """A hash of the row's content as the duplicate check compares it.
 
-    Partitioning on a key with one row per feed row keeps every task the
-    same size whatever a file or a group of copies holds. The duplicate
-    check reads the result twice (its aggregation and its join back), and
-    the optimizer prunes the two reads differently, so without the
-    checkpoint the feed would be scanned and shuffled twice."""
-    checkpoint_root(feed.sparkSession)
-    spread = feed.repartition(F.col(file_col), F.col("row_idx"))
-    return _prepared(spread, file_col).checkpoint()
-
-
-def _dedup_key_columns() -> list[str]:
-    return ["source_file", *[c for c in FEED_COLUMNS if c not in _NUMERIC_KEY],
-            *_NUMERIC_KEY.values(), *[f"_text_{c}" for c in _NUMERIC_KEY]]
-
-
-def _with_text_keys(df: DataFrame) -> DataFrame:
-    """Raw text of a numeric column, kept in the key only where it does not
-    parse, so 10 and 10.0 are equal but 'abc' and 'abd' are not."""
-    for c, num in _NUMERIC_KEY.items():
-        df = df.withColumn(f"_text_{c}", F.when(F.col(num).isNull(), F.col(c)))
-    return df
+    Numeric columns count by value, as decimals where a double would merge neighbours,
+    and by text where they do not parse, so 10 and 10.0 are equal but 'abc' and 'abd'
+    are not. Nulls have a value of their own, so they don't shift their neighbours."""
+    parts = [F.coalesce(F.col(c), F.lit("\0")) for c in FEED_COLUMNS if c not in _NUMERIC_KEY]
+    for c, number in _NUMERIC_KEY.items():
+        large = F.abs(number) >= F.lit(float(1 << 53))
+        exact = F.coalesce(strip_space(c).try_cast("decimal(38,6)").cast("string"), F.col(c))
+        parts += [F.coalesce(F.col(number) + 0.0, F.lit(-0.5)),
+                  F.coalesce(F.when(F.col(number).isNull(), F.col(c)).when(large, exact), F.lit("\0"))]
+    return F.xxhash64(F.lit(seed), *parts)
 
 
 def flag_duplicates(prepared: DataFrame) -> DataFrame:
     """Adds ``_dup``: the row repeats a lower row_idx of the same file.
 
-    The row content is one struct column, whose equality treats null fields
-    as equal. A grouped minimum finds the first row_idx of every (file,
-    content); its partial aggregation collapses copies before the shuffle,
-    so a hot group of copies costs one row. The first rows are then marked
-    by a join on (source_file, row_idx), a key with one row per feed row, so
-    no join key is hot and no content is compared twice."""
-    keys = _dedup_key_columns()
-    content = F.struct(*[F.col(k) for k in keys[1:]])
-    keyed = _with_text_keys(prepared)
-    firsts = (keyed.groupBy("source_file", content.alias("_content"))
-              .agg(F.min("row_idx").alias("row_idx"))
-              .select("source_file", "row_idx").distinct()
-              .withColumn("_is_first", F.lit(True)))
-    joined = keyed.join(firsts, ["source_file", "row_idx"], "left")
-    return (joined.withColumn("_dup", F.col("_is_first").isNull())
-            .drop("_is_first", *[f"_text_{c}" for c in _NUMERIC_KEY]))
+    Only the file, the row index and 128 bits of content hash are shuffled. A grouped
+    minimum finds contents that occur more than once; its partial aggregation collapses
+    copies, so neither a large file nor a hot group of copies lands in one task. The few
+    repeated rows are then marked in the feed, by a broadcast when they fit."""
+    hashed = prepared.withColumns({"_h1": _content_hash(1), "_h2": _content_hash(2)})
+    content = ["source_file", "_h1", "_h2"]
+    repeated = (hashed.groupBy(*content).agg(F.min("row_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                .filter("_n > 1").select(*content, "_first"))
+    return (hashed.join(repeated, content, "left")
+            .withColumn("_dup", F.coalesce(F.col("row_idx") > F.col("_first"), F.lit(False)))
+            .drop("_h1", "_h2", "_first"))
 
 
 def parse_rest(flagged: DataFrame) -> DataFrame:
@@ -231,12 +214,9 @@ def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
 
     ``errors`` is empty for a kept row; otherwise it holds the errors of the
     first rule that rejects the row (``missing_value`` once per missing
-    cell). Every cell is parsed once. The feed is hash-partitioned once on
-    (file, row_idx), a key with one row per feed row, so no task is hot;
-    the duplicate check's aggregation and its join back both start from
-    that one exchange, and the join back adds no shuffle of the wide side.
+    cell). The duplicate check shuffles hashes, never the content of all rows.
     """
-    parsed = parse_rest(flag_duplicates(_spread(feed, file_col)))
+    parsed = parse_rest(flag_duplicates(_prepared(feed, file_col)))
     inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
     names_ok = F.lit(True)
     for c in NAME_COLUMNS:

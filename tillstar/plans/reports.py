@@ -44,13 +44,16 @@ def client_purchase_summary(clean: DataFrame) -> DataFrame:
 def shared_phone_clients(clean: DataFrame, clients: DataFrame, phones: DataFrame) -> DataFrame:
     """Phones used by two or more distinct client names in the feed or the
     warehouse, with the sorted distinct names."""
-    feed_names = clean.select(F.col("client_phone").alias("phone"),
-                              full_name("client_fname", "client_lname").alias("name"))
+    feed_names = clean.select(F.col("client_phone").alias("phone"), F.col("client_fname").alias("first"),
+                              F.col("client_lname").alias("last"))
     wh_names = (phones.join(clients, phones.person_id == clients.client_id)
-                .select(F.col("phone_number").alias("phone"), full_name("first_name", "last_name").alias("name")))
-    names = feed_names.unionByName(wh_names).filter(F.col("phone").isNotNull() & F.col("name").isNotNull()).distinct()
+                .select(F.col("phone_number").alias("phone"), F.col("first_name").alias("first"),
+                        F.col("last_name").alias("last")))
+    # "Ann Marie" + "Lee" and "Ann" + "Marie Lee" are two names that read the same
+    names = feed_names.unionByName(wh_names).dropna().distinct()
     return (names.groupBy("phone")
-            .agg(F.count(F.lit(1)).alias("names"), F.sort_array(F.collect_list("name")).alias("name_list"))
+            .agg(F.count(F.lit(1)).alias("names"),
+                 F.array_sort(F.collect_set(full_name("first", "last"))).alias("name_list"))
             .filter("names >= 2"))
 
 
@@ -130,12 +133,14 @@ def orders_details_exact(clean: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("product_description"), "price", "quantity"))
 
 
-def approx_distinct_clients_by_branch(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client emails per branch and month (HyperLogLog++
-    sketches merged across partitions; relative error about ``rsd``)."""
+def approx_distinct_clients_by_branch(clean: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct client emails per branch and month.
+
+    Sketches with 2**``precision`` registers merge across partitions; they hold small sets
+    exactly and larger ones within a few percent."""
     return (clean.withColumn("month", F.trunc("order_date", "month"))
             .groupBy("branch_name", "city", "month")
-            .agg(F.approx_count_distinct("client_email", rsd).alias("clients")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("client_email", precision)), F.lit(0)).alias("clients")))
 
 
 def approx_quantity_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

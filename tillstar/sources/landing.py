@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillstar.functions.text import strip_space
 from tillstar.schemas import EXPECTED_HEADER
 from tillstar.sources.files import plain_local_files
 
@@ -51,14 +52,14 @@ def oldest_file(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
 
 def header_names(header_col: str = "header"):
     """The header's column names with surrounding white space removed."""
-    return F.transform(F.split(F.col(header_col), ","), lambda x: F.trim(x))
+    return F.transform(F.split(F.col(header_col), ","), strip_space)
 
 
 def header_check(listing: DataFrame) -> DataFrame:
     """Files whose header is not exactly the expected sixteen names in the
     expected order: problem 'order' when the same names appear in another
-    order, else 'names'. Such files are quarantined before cleaning,
-    because staging loads columns by position."""
+    order, else 'names'. Files with other names are quarantined before cleaning;
+    another order does no harm, because columns are matched by name."""
     expected = F.array(*[F.lit(n) for n in EXPECTED_HEADER])
     names = header_names()
     same_set = F.array_sort(names) == F.array_sort(expected)
