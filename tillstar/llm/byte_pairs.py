@@ -144,7 +144,7 @@ def decode(tokens: DataFrame, entries: list[bytes], ids_col: str = "token_ids",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(entry, ids.values.to_pylist())) if ids.is_valid else b"" for ids in batch[ids_col]]
+            texts = [b"".join(map(entry, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch[ids_col]]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.binary())],
                                              names=[*kept, out])
 
