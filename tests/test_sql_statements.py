@@ -10,8 +10,9 @@ import duckdb
 import pytest
 
 from tillstar import jobs
+from tillstar.statements import statements
 
-SQL_FILES = sorted((Path(__file__).resolve().parents[1] / "tillstar").rglob("*.sql"))
+STATEMENTS = statements()
 
 
 def _norm(v):
@@ -43,9 +44,8 @@ def duck(tiny_dir):
     return con
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_query_matches_statement(spark, duck, tiny_dir, sql_file):
-    query = getattr(jobs, sql_file.stem)
-    got = _rows(tuple(r) for r in query(spark, tiny_dir).collect())
-    expected = _rows(duck.execute(sql_file.read_text()).fetchall())
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_statement(spark, duck, tiny_dir, name):
+    got = _rows(tuple(r) for r in getattr(jobs, name)(spark, tiny_dir).collect())
+    expected = _rows(duck.execute(STATEMENTS[name]).fetchall())
     assert got == expected

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillstar.operators import dimensions, history, identity, integrity, ordering, quality
+from tillstar.operators import dimensions, history, identity, integrity, ordering, quality, rules
 from tillstar.plans import cleaning, daily, reports, synth, views
 from tillstar.plans.load import BatchLoad
 from tillstar.plans.store import WarehouseStore
-from tillstar.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from tillstar.schemas import FEED_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from tillstar.session import checkpoint_root, new_work_dir
 from tillstar.sources import files, landing
+from tillstar.sources.csv_text import scan_csv_texts
 from tillstar.sources.tables import (
     WAREHOUSE_FILES, read_feed, read_landed_files, read_table, read_warehouse,
 )
@@ -107,6 +108,18 @@ def batch_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.batch_error_history(read_table(spark, data_dir, "wh_etl_batch"))
 
 
+def clean_with_rules(spark: SparkSession, data_dir: str, chain: list[rules.Rule] | None = None) -> DataFrame:
+    """Web events with the errors of every row, by a list of rules (default: copies, missing
+    cells, unknown event types and values that are not above zero)."""
+    chain = chain or [
+        rules.repeated("duplicate"),
+        rules.missing("missing_value", "event_id", "ts", "user_id", "event_type", "value"),
+        rules.pattern("invalid_event", "event_type", "^(click|view|purchase|signup)$"),
+        rules.positive("negative_value", "value"),
+    ]
+    return rules.clean_with_rules(read_table(spark, data_dir, "events"), chain)
+
+
 # ---------------------------------------------------------------- views
 
 def clients_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,15 +240,26 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of landed CSV texts, columns matched by header name. Unreadable files are
+    written to a quarantine folder beside the rows."""
+    out = new_work_dir(spark, "csv-scan")
+    outcome = F.when(F.col("readable"), "read").otherwise("quarantined")
+    scanned = scan_csv_texts(read_table(spark, data_dir, "landed_csv")).withColumn("outcome", outcome)
+    scanned.drop("readable").write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(scanned.drop("readable").schema).parquet(out)
+    return stored.filter("outcome = 'read'").select("source_file", "row_idx", *FEED_COLUMNS)
+
+
 def clean_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning chain over every landed file: writes the judged rows
-    once, partitioned into kept and rejected, and returns the kept rows."""
+    """The cleaning chain over every landed file: writes the judged rows once, in one folder
+    per outcome and file, and returns the kept rows. A very large file is written by many tasks."""
     judged = quality.judge_rows(read_feed(spark, data_dir))
     out = new_work_dir(spark, "cleaned")
-    (judged.withColumn("outcome", F.when(F.size("errors") == 0, "kept").otherwise("rejected"))
-     .repartition("outcome", "source_file").sortWithinPartitions("source_file", "row_idx")
-     .write.mode("errorifexists").partitionBy("outcome").parquet(out))
-    stored = spark.read.parquet(out)
+    judged = judged.withColumn("outcome", F.when(F.size("errors") == 0, "kept").otherwise("rejected"))
+    (judged.hint("rebalance", "outcome", "source_file")
+     .write.mode("errorifexists").partitionBy("outcome", "source_file").parquet(out))
+    stored = spark.read.schema(judged.schema).parquet(out)
     return quality.kept_rows(stored.filter(F.col("outcome") == "kept"))
 
 
@@ -248,9 +272,9 @@ def staging_load(spark: SparkSession, data_dir: str, file_name: str | None = Non
         kept = spark.createDataFrame([], STAGING_SCHEMA)
     else:
         kept = _clean(spark, data_dir, file_name).select(*STAGING_COLUMNS)
-    out = new_work_dir(spark, "staging")
-    kept.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    store = WarehouseStore(spark, f"{checkpoint_root(spark)}/tillstar/staged")
+    store.write("staging", kept, 0)
+    return store.latest("staging")
 
 
 def cleaned_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,61 +423,82 @@ def check_scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.check_intervals(read_table(spark, data_dir, "wh_products"))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per day under every price version and under the one before."""
+    return reports.price_change_effect(_clean(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold on the same invoice and how much more often than chance."""
+    return reports.products_bought_together(_clean(spark, data_dir))
+
+
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: price versions, changes and price range in the feed."""
     return reports.price_change_history(_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- facts and the batch load
+# These jobs load one landed file: ``file_name``, or the newest one, as batch ``batch_id``, or
+# the one after the last finished batch.
 
-def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_fact_keys(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                      batch_id: int | None = None) -> DataFrame:
     """Client, seller and branch ids of the newest file's clean rows."""
-    return _batch_plan(spark, data_dir).resolved()
+    return _batch_plan(spark, data_dir, file_name, batch_id).resolved()
 
 
-def upsert_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_order_headers(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                         batch_id: int | None = None) -> DataFrame:
     """One header per (invoice, branch) of the newest file."""
-    return _batch_plan(spark, data_dir).headers()
+    return _batch_plan(spark, data_dir, file_name, batch_id).headers()
 
 
-def new_orders_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_orders_only(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                    batch_id: int | None = None) -> DataFrame:
     """Headers of the newest file not stored yet, appended to the orders table."""
-    plan = _batch_plan(spark, data_dir)
+    plan = _batch_plan(spark, data_dir, file_name, batch_id)
     store = _store(spark, data_dir, "orders")
     return store.write("orders", plan.orders(), plan.batch_id).drop("load_batch")
 
 
-def resolve_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_order_lines(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                        batch_id: int | None = None) -> DataFrame:
     """Order lines of the newest file, matched to every header and version."""
-    return _batch_plan(spark, data_dir).resolved_lines()
+    return _batch_plan(spark, data_dir, file_name, batch_id).resolved_lines()
 
 
-def new_lines_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_lines_only(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                   batch_id: int | None = None) -> DataFrame:
     """Lines of the newest file not stored yet, appended to the line table."""
-    plan = _batch_plan(spark, data_dir)
+    plan = _batch_plan(spark, data_dir, file_name, batch_id)
     store = _store(spark, data_dir, "lines")
     return store.write("order_lines", plan.order_lines(), plan.batch_id).drop("load_batch")
 
 
-def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the newest file and returns its audit row, written last."""
-    file_name = _newest_name(spark, data_dir)
+def _loaded_file(spark: SparkSession, data_dir: str, file_name: str | None,
+                 batch_id: int | None) -> tuple[WarehouseStore, DataFrame]:
+    """A store that has loaded one file, and the audit row of the load."""
+    file_name = file_name or _newest_name(spark, data_dir)
     feed = read_feed(spark, data_dir).filter(F.col("source_file") == file_name)
     kept, rejected = cleaning.clean_feed(feed)
     kept = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
-    audit = _store(spark, data_dir, "audit").load(kept, rejected, file_name)
+    store = _store(spark, data_dir, "load")
+    return store, store.load(kept, rejected, file_name, batch_id=batch_id)
+
+
+def batch_audit(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                batch_id: int | None = None) -> DataFrame:
+    """Loads a file and returns its audit row, written last."""
+    _, audit = _loaded_file(spark, data_dir, file_name, batch_id)
     return audit.select("batch_id", "source_name", "start_time", "finish_time", "etl_errors", "rejected")
 
 
-def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the newest file into every warehouse table, in order and all
-    or nothing; returns the rows each table gained."""
-    file_name = _newest_name(spark, data_dir)
-    feed = read_feed(spark, data_dir).filter(F.col("source_file") == file_name)
-    kept, rejected = cleaning.clean_feed(feed)
-    kept = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
-    store = _store(spark, data_dir, "load")
-    audit = store.load(kept, rejected, file_name)
+def load_batch(spark: SparkSession, data_dir: str, file_name: str | None = None,
+               batch_id: int | None = None) -> DataFrame:
+    """Loads a file into every warehouse table, in order and all or nothing; returns the rows
+    each table gained."""
+    store, audit = _loaded_file(spark, data_dir, file_name, batch_id)
     return store.rows_added(audit.first().batch_id)
 
 

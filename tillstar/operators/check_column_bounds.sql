@@ -1,94 +1,6 @@
 -- Values longer than their declared width, in the warehouse and the clean feed.
-WITH raw AS (
-  SELECT source_file, row_idx,
-    CASE WHEN invoice_id IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE invoice_id END AS invoice_id,
-    CASE WHEN branch IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE branch END AS branch,
-    CASE WHEN city IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE city END AS city,
-    CASE WHEN first_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE first_name END AS first_name,
-    CASE WHEN last_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE last_name END AS last_name,
-    CASE WHEN salesman_firstname IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE salesman_firstname END AS salesman_firstname,
-    CASE WHEN salesman_lastname IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE salesman_lastname END AS salesman_lastname,
-    CASE WHEN email IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE email END AS email,
-    CASE WHEN phone_number IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE phone_number END AS phone_number,
-    CASE WHEN product IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE product END AS product,
-    CASE WHEN product_line IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE product_line END AS product_line,
-    CASE WHEN unit_price IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE unit_price END AS unit_price,
-    CASE WHEN quantity IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE quantity END AS quantity,
-    CASE WHEN sale_date IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE sale_date END AS sale_date,
-    CASE WHEN sale_time IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE sale_time END AS sale_time,
-    CASE WHEN payment IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE payment END AS payment
-  FROM sales_feed
-),
-parsed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(regexp_replace(invoice_id, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(regexp_replace(invoice_id, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS inv_num,
-    CASE WHEN regexp_full_match(regexp_replace(unit_price, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(regexp_replace(unit_price, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS price_num,
-    CASE WHEN regexp_full_match(regexp_replace(quantity, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(regexp_replace(quantity, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS qty_num,
-    CASE WHEN regexp_full_match(regexp_replace(phone_number, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(regexp_replace(phone_number, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE) END AS phone_num,
-    regexp_replace(email, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS email_t,
-    regexp_replace('+' || regexp_replace(regexp_replace(phone_number, '\.0$', ''), '^\+?0*([0-9])', '\1'), '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS phone_t,
-    regexp_replace(first_name, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS fn_t,
-    regexp_replace(last_name, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS ln_t,
-    regexp_replace(salesman_firstname, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS sfn_t,
-    regexp_replace(salesman_lastname, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS sln_t,
-    CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS d,
-    CASE WHEN regexp_full_match(sale_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-          AND CAST(split_part(sale_time, ':', 1) AS INT) <= 23 AND CAST(split_part(sale_time, ':', 2) AS INT) <= 59
-          AND CAST(split_part(sale_time, ':', 3) AS INT) <= 59
-         THEN lpad(split_part(sale_time, ':', 1), 2, '0') || ':' || lpad(split_part(sale_time, ':', 2), 2, '0') || ':' || lpad(split_part(sale_time, ':', 3), 2, '0') END AS t,
-    (invoice_id IS NULL)::INT + (branch IS NULL)::INT + (city IS NULL)::INT + (first_name IS NULL)::INT
-      + (last_name IS NULL)::INT + (salesman_firstname IS NULL)::INT + (salesman_lastname IS NULL)::INT
-      + (email IS NULL)::INT + (phone_number IS NULL)::INT + (product IS NULL)::INT + (product_line IS NULL)::INT
-      + (unit_price IS NULL)::INT + (quantity IS NULL)::INT + (sale_date IS NULL)::INT + (sale_time IS NULL)::INT
-      + (payment IS NULL)::INT AS missing
-  FROM raw
-),
-dedup AS (
-  SELECT *, row_number() OVER (
-      PARTITION BY source_file,
-        CASE WHEN inv_num IS NULL THEN invoice_id END, inv_num, branch, city, first_name, last_name,
-        salesman_firstname, salesman_lastname, email,
-        CASE WHEN phone_num IS NULL THEN phone_number END, phone_num, product, product_line,
-        CASE WHEN price_num IS NULL THEN unit_price END, price_num,
-        CASE WHEN qty_num IS NULL THEN quantity END, qty_num, sale_date, sale_time, payment
-      ORDER BY row_idx) > 1 AS dup
-  FROM parsed
-),
-judged AS (
-  SELECT *,
-    CASE
-      WHEN dup THEN ['duplicate']
-      WHEN missing > 0 THEN list_transform(range(missing), lambda x: 'missing_value')
-      WHEN inv_num IS NULL OR NOT (inv_num > -2147483649 AND inv_num < 2147483648) THEN ['invalid_invoice_id']
-      WHEN price_num IS NULL THEN ['invalid_price']
-      WHEN qty_num IS NULL OR NOT (qty_num > -2147483649 AND qty_num < 2147483648) THEN ['invalid_quantity']
-      WHEN d IS NULL THEN ['invalid_date']
-      WHEN t IS NULL THEN ['invalid_time']
-      WHEN NOT regexp_matches(email_t, '[^@]+@[^@]+\.[^@]+') THEN ['invalid_email']
-      WHEN NOT regexp_full_match(phone_t, '\+?1?[0-9]*') THEN ['invalid_phone']
-      WHEN NOT (regexp_matches(fn_t, '^[A-Za-z]') AND regexp_matches(ln_t, '^[A-Za-z]')
-                AND regexp_matches(sfn_t, '^[A-Za-z]') AND regexp_matches(sln_t, '^[A-Za-z]')) THEN ['invalid_person_name']
-      WHEN NOT (price_num > 0 AND NOT isnan(price_num) AND trunc(qty_num) > 0) THEN ['negative_value']
-      ELSE []
-    END AS errors
-  FROM dedup
-),
-clean AS (
-  SELECT j.source_file, j.row_idx,
-         CAST(trunc(inv_num) AS INTEGER) AS invoice_id, branch AS branch_name, city,
-         fn_t AS client_fname, ln_t AS client_lname, sfn_t AS salesman_fname, sln_t AS salesman_lname,
-         email_t AS client_email, phone_t AS client_phone, product AS product_name, product_line,
-         CAST(price_num AS FLOAT) AS product_price, CAST(trunc(qty_num) AS INTEGER) AS amount,
-         d AS order_date, t AS order_time, payment AS payment_method,
-         coalesce(lf.modified_at, TIMESTAMP '9999-12-31') AS file_modified_at,
-         coalesce(lf.path, j.source_file) AS file_path
-  FROM judged j LEFT JOIN landed_files lf ON lf.file_name = j.source_file
-  WHERE len(errors) = 0
-)
+{judged_feed},
+{clean_feed}
 SELECT 'wh_clients' AS table_name, 'first_name' AS column_name, first_name AS value, CAST(length(first_name) AS INTEGER) AS length FROM wh_clients WHERE length(first_name) > 20
 UNION ALL SELECT 'wh_clients' AS table_name, 'last_name' AS column_name, last_name AS value, CAST(length(last_name) AS INTEGER) AS length FROM wh_clients WHERE length(last_name) > 20
 UNION ALL SELECT 'wh_salesmen' AS table_name, 'first_name' AS column_name, first_name AS value, CAST(length(first_name) AS INTEGER) AS length FROM wh_salesmen WHERE length(first_name) > 20

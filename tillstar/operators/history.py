@@ -8,7 +8,7 @@ open end 9999-12-31. Prices compare as 32-bit floats, as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillstar.operators.dimensions import assign_ids, max_id
 from tillstar.operators.ordering import landing_key
@@ -68,18 +68,21 @@ def current_flag(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.coalesce(F.col("date_to") == _open_end(), F.lit(False)).alias("is_current"))
 
 
+def price_days(clean: DataFrame, *totals: Column) -> DataFrame:
+    """Price of every product and sale day, with further aggregates of the day's rows.
+
+    A day's price is the price of its row latest in landing order; it is also the price of
+    the version valid on that day. Rows per (product, day) collapse in a partial aggregation
+    before any shuffle, so a product holding a large share of the feed is not a hot group."""
+    last = F.max(F.struct(landing_key().alias("k"), F.col("product_price").cast("float").alias("p")))
+    return (clean.groupBy("product_name", "product_line", "order_date").agg(last.alias("_last"), *totals)
+            .withColumn("price", F.col("_last.p")).drop("_last"))
+
+
 def change_points(clean: DataFrame) -> DataFrame:
     """Full price history from the feed: a version on the first day and on
-    every day whose price differs from the previous day's.
-
-    A day's price is the price of its row latest in landing order. Rows per
-    (product, day) collapse in a partial aggregation before any shuffle, so
-    a product holding a large share of the feed is not a hot group."""
-    daily = (clean.groupBy("product_name", "product_line", "order_date")
-             .agg(F.max(F.struct(landing_key().alias("k"), F.col("product_price").cast("float").alias("p")))
-                  .alias("_last"))
-             .select("product_name", "product_line", F.col("order_date").alias("date_from"),
-                     F.col("_last.p").alias("price")))
+    every day whose price differs from the previous day's."""
+    daily = price_days(clean).withColumnRenamed("order_date", "date_from")
     w = Window.partitionBy("product_name", "product_line").orderBy("date_from")
     starts = (daily.withColumn("_prev", F.lag("price").over(w))
               .withColumn("_first", F.row_number().over(w) == 1)

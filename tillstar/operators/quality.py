@@ -19,6 +19,7 @@ from tillstar.functions import (
     int_in_range, is_missing, missing_to_null, normalize_phone, parse_number, parse_trimmed_number,
     parse_sale_date, parse_sale_time, strip_space,
 )
+from tillstar.operators.rules import Rule, first_errors, unless
 from tillstar.schemas import (
     EMAIL_PATTERN, FEED_COLUMNS, PERSON_NAME_PATTERN, PHONE_PATTERN,
     STAGING_COLUMNS,
@@ -209,6 +210,27 @@ def parse_rest(flagged: DataFrame) -> DataFrame:
         sum((F.col(c).isNull().cast("int") for c in FEED_COLUMNS), F.lit(0)).alias("_missing"))
 
 
+def sales_rules() -> list[Rule]:
+    """The rules of a sales feed, in order, over the parsed cells of a row."""
+    inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
+    names_ok = F.lit(True)
+    for c in NAME_COLUMNS:
+        names_ok = names_ok & name_ok(F.col("_" + c))
+    return [
+        Rule("duplicate", F.col("_dup").cast("int")),
+        Rule("missing_value", F.col("_missing")),
+        Rule("invalid_invoice_id", unless(inv.isNotNull() & int_in_range(inv))),
+        Rule("invalid_price", unless(price.isNotNull())),
+        Rule("invalid_quantity", unless(qty.isNotNull() & int_in_range(qty))),
+        Rule("invalid_date", unless(F.col("_date").isNotNull())),
+        Rule("invalid_time", unless(F.col("_time").isNotNull())),
+        Rule("invalid_email", unless(email_ok(F.col("_email")))),
+        Rule("invalid_phone", unless(phone_ok(F.col("_phone")))),
+        Rule("invalid_person_name", unless(names_ok)),
+        Rule("negative_value", unless(positive_ok(price, qty))),
+    ]
+
+
 def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Every feed row with its staging values and its ``errors`` array.
 
@@ -218,25 +240,6 @@ def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
     """
     parsed = parse_rest(flag_duplicates(_prepared(feed, file_col)))
     inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
-    names_ok = F.lit(True)
-    for c in NAME_COLUMNS:
-        names_ok = names_ok & name_ok(F.col("_" + c))
-
-    def one(name):
-        return F.array(F.lit(name))
-
-    errors = (F.when(F.col("_dup"), one("duplicate"))
-              .when(F.col("_missing") > 0, F.array_repeat(F.lit("missing_value"), F.col("_missing")))
-              .when(inv.isNull() | ~int_in_range(inv), one("invalid_invoice_id"))
-              .when(price.isNull(), one("invalid_price"))
-              .when(qty.isNull() | ~int_in_range(qty), one("invalid_quantity"))
-              .when(F.col("_date").isNull(), one("invalid_date"))
-              .when(F.col("_time").isNull(), one("invalid_time"))
-              .when(~email_ok(F.col("_email")), one("invalid_email"))
-              .when(~phone_ok(F.col("_phone")), one("invalid_phone"))
-              .when(~names_ok, one("invalid_person_name"))
-              .when(~positive_ok(price, qty), one("negative_value"))
-              .otherwise(F.array().cast("array<string>")))
     staged = {
         "invoice_id": inv.try_cast("int"),
         "branch_name": F.col("branch"),
@@ -255,7 +258,7 @@ def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
         "order_time": F.col("_time"),
         "payment_method": F.col("payment"),
     }
-    judged = parsed.withColumn("errors", errors)
+    judged = parsed.withColumn("errors", first_errors(sales_rules()))
     kept = F.size("errors") == 0
     return judged.select(
         "source_file", "row_idx",

@@ -9,25 +9,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillstar.operators import ordering
 from tillstar.operators.quality import judge_rows, kept_rows, rejected_rows
 from tillstar.plans import views
-from tillstar.plans.store import WarehouseStore
+from tillstar.plans.store import WarehouseStore, new_attempt
+from tillstar.session import checkpoint_root
 from tillstar.sources import landing
 
 
 def load_file(spark: SparkSession, store: WarehouseStore, listing: DataFrame, file_rows: DataFrame,
               file_name: str, clock=None) -> DataFrame:
-    """Cleans one file's feed rows, stages them (the newest staging attempt
-    is the current staging table), appends the rejects to the quarantine
-    table and loads the batch. Returns the audit row, which also holds
-    rows_read."""
-    batch_id = store.next_batch_id()
-    judged = judge_rows(file_rows)
-    outcome = F.when(F.size("errors") == 0, "kept").otherwise("rejected")
-    stored = store.write("staging", judged.withColumn("outcome", outcome), batch_id)
-    kept = ordering.with_file_order(kept_rows(stored.filter(F.col("outcome") == "kept")), listing)
-    rejected = rejected_rows(stored.filter(F.col("outcome") == "rejected"))
-    store.write("quarantine", rejected, batch_id)
-    return store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id, rows_read=stored.count(),
-                      materialized=True)
+    """Cleans one file's feed rows, stages the kept ones (the newest staging attempt is the
+    current staging table), appends the rejects to the quarantine table and loads the batch,
+    all under one attempt name. Returns the audit row, which also holds rows_read."""
+    checkpoint_root(spark)
+    batch_id, attempt = store.next_batch_id(), new_attempt()
+    judged = judge_rows(file_rows).checkpoint()
+    staged = store.write("staging", kept_rows(judged), batch_id, attempt)
+    rejected = store.write("quarantine", rejected_rows(judged), batch_id, attempt)
+    return store.load(ordering.with_file_order(staged, listing), rejected, file_name, clock=clock, batch_id=batch_id,
+                      rows_read=judged.count(), materialized=True, attempt=attempt)
 
 
 def daily_sales_load(spark: SparkSession, listing: DataFrame, feed: DataFrame, store: WarehouseStore,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillstar.functions import full_name, is_missing
-from tillstar.operators.history import change_points
+from tillstar.operators.history import change_points, price_days
 from tillstar.schemas import FEED_COLUMNS
+from tillstar.session import checkpoint_root
 
 
 def daily_branch_sales(clean: DataFrame) -> DataFrame:
@@ -110,15 +111,54 @@ def price_change_history(clean: DataFrame) -> DataFrame:
                     "min_price", "max_price", "first_date", "current_price"))
 
 
+def price_change_effect(clean: DataFrame) -> DataFrame:
+    """Units sold per day under every price version and under the one before.
+
+    The current version runs to the latest sale day of the whole feed. Every sale day belongs
+    to one version, so days are numbered by version and no range join is needed."""
+    product = Window.partitionBy("product_name", "product_line")
+    by_day = product.orderBy("order_date")
+    days = price_days(clean, F.sum("amount").cast("long").alias("units"))
+    changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_day))
+    numbered = (days.withColumn("_changed", changed.cast("int"))
+                .withColumn("_version", F.sum("_changed").over(by_day)))
+    versions = (numbered.groupBy("product_name", "product_line", "_version")
+                .agg(F.min("order_date").alias("date_from"), F.first("price").alias("price"),
+                     F.sum("units").alias("units")))
+    by_version = product.orderBy("date_from")
+    last_day = clean.select(F.max("order_date")).scalar()
+    end = F.coalesce(F.lead("date_from").over(by_version), F.date_add(last_day, 1))
+    return (versions.withColumn("days", F.datediff(end, "date_from"))
+            .withColumn("units_per_day", F.col("units") / F.col("days"))
+            .select("product_name", "product_line", "date_from", "price", "units", "days", "units_per_day",
+                    F.lag("price").over(by_version).alias("previous_price"),
+                    F.lag("units_per_day").over(by_version).alias("previous_units_per_day")))
+
+
+def products_bought_together(clean: DataFrame) -> DataFrame:
+    """Pairs of products that share an invoice, and their lift: how much more often than chance.
+
+    An invoice of one branch and city is one basket; repeated lines count once. A basket holds
+    at most one row per product of the catalogue, which bounds its pairs."""
+    checkpoint_root(clean.sparkSession)
+    basket = ["invoice_id", "branch_name", "city"]
+    lines = clean.select(*basket, "product_name").distinct().checkpoint()
+    baskets = lines.select(*basket).distinct().select(F.count(F.lit(1))).scalar()
+    sold = lines.groupBy("product_name").agg(F.count(F.lit(1)).alias("_baskets"))
+    pairs = (lines.withColumnRenamed("product_name", "product_a")
+             .join(lines.withColumnRenamed("product_name", "product_b"), basket)
+             .filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
+    lift = F.col("baskets").cast("double") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return (pairs.join(sold.toDF("product_a", "baskets_a"), "product_a")
+            .join(sold.toDF("product_b", "baskets_b"), "product_b")
+            .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift")))
+
+
 def orders_details_exact(clean: DataFrame) -> DataFrame:
     """Detail view from the clean feed: every line once, at its own branch,
     priced by the feed's own price history on the order date."""
-    versions = change_points(clean).select(
-        F.col("product_name").alias("_v_name"), F.col("product_line").alias("_v_line"),
-        F.col("price"), F.col("date_from"), F.col("date_to"))
-    cond = ((clean.product_name == versions._v_name) & (clean.product_line == versions._v_line)
-            & (versions.date_from <= clean.order_date) & (clean.order_date < versions.date_to))
-    priced = clean.join(versions, cond, "left")
+    priced = clean.join(price_days(clean), ["product_name", "product_line", "order_date"], "left")
     keys = ["invoice_id", "client_name", "branch_name", "branch_city", "salesman_name", "order_date",
             "order_time", "payment_method", "product_name", "product_line", "price"]
     return (priced.select(
