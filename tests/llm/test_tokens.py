@@ -9,8 +9,8 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from tillstar.llm.byte_pairs import PieceEncoder, decode, encode, read_ranks
-from tillstar.llm.merging import SPLIT_PATTERN
+from tillstar.llm.byte_pairs import PieceEncoder, decode, encode, read_ranks, split_text
+from tillstar.llm.merging import NEVER, SPLIT_PATTERN, merge
 from tillstar.llm.token_counts import TokenizerFile, count_tokens
 
 
@@ -71,3 +71,33 @@ def test_empty_table(spark, entries):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(empty, entries), entries).collect() == []
     assert count_tokens(empty, TokenizerFile(_file("byte_bpe_50k.json"))).collect() == []
+
+
+def test_ascii_texts_split_as_all_texts():
+    """Random strings of awkward ASCII characters, made up for the test."""
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choices("ab's tlreLL'dvm09_-.\n\r\t\x0b\x0c\x1c\x1f\x00\x7f  ", k=draw.randrange(12)))
+        assert split_text(text) == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_fitting_pairs_are_those_that_merging_leaves():
+    """Random vocabularies over three letters. As in training, each entry joins two tokens that
+    the entries before it leave side by side."""
+    draw = random.Random(7)
+    for _ in range(60):
+        entries = [bytes([b]) for b in range(256)]
+        ranks = {entry: rank for rank, entry in enumerate(entries)}
+
+        def merged(piece):
+            return merge([bytes([b]) for b in piece], lambda a, b: ranks.get(a + b, NEVER))
+
+        for _ in range(40):
+            left, right = (draw.choice([b"a", b"b", b"c", *entries[256:]]) for _ in range(2))
+            if left + right not in ranks and merged(left + right) == [left, right]:
+                ranks[left + right] = len(entries)
+                entries.append(left + right)
+        encoder = PieceEncoder(entries)
+        for _ in range(200):
+            piece = bytes(draw.choices(b"abc", k=draw.randrange(1, 30)))
+            assert [entries[token] for token in encoder.encode(piece)] == merged(piece)

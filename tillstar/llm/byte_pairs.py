@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from tillstar.llm.merging import NEVER, SPLIT_PATTERN, Memory, merge
+from tillstar.llm.merging import ASCII_SPLIT_PATTERN, NEVER, SPLIT_PATTERN, Memory, merge
 
 #: Token ids that leave a task in one batch, about.
 _BATCH_TOKENS = 1 << 20
@@ -40,7 +41,9 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 class PieceEncoder:
-    """Encodes single pieces of text (bytes) by backtracking from longest matches."""
+    """Encodes single pieces of text (bytes) by backtracking from longest matches.
+
+    ``entries`` are a trained vocabulary: each longer one joins two tokens before it."""
 
     def __init__(self, entries: list[bytes]):
         self.entries = entries
@@ -51,17 +54,42 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.shorter = Memory(self._shorter)
         self.fits = Memory(self._fits)
+        self.halves = functools.cache(self._halves)
+
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; None for an entry that merging never makes."""
+        def earlier(a: bytes, b: bytes) -> int:
+            rank = self.ranks.get(a + b, NEVER)
+            return rank if rank < token else NEVER
 
-    def _rank(self, a: bytes, b: bytes) -> int:
-        return self.ranks.get(a + b, NEVER)
+        parts = merge([_BYTES[b] for b in self.entries[token]], earlier)
+        return tuple(self.ranks[part] for part in parts) if len(parts) == 2 else None
 
     def _shorter(self, entry: bytes) -> int | None:
         """The longest vocabulary entry that begins ``entry`` and is shorter."""
         return next((r for n in range(len(entry) - 1, 0, -1) if (r := self.ranks.get(entry[:n])) is not None), None)
 
     def _fits(self, pair: tuple[int, int]) -> bool:
-        left, right = self.entries[pair[0]], self.entries[pair[1]]
-        return merge([_BYTES[b] for b in left + right], self._rank) == [left, right]
+        """Whether merging the bytes of both tokens together leaves exactly these two.
+
+        Goes back in time: undoes the later of the two merges beside the border until single
+        bytes are left. The pair fails if the neighbours at the border would have merged before
+        the merge undone last; of equal merges the left one comes first."""
+        left, right = pair
+        undone = NEVER
+        while self.ranks.get(self.entries[left] + self.entries[right], NEVER) >= undone:
+            made_left = left if len(self.entries[left]) > 1 else -1
+            made_right = right if len(self.entries[right]) > 1 else -1
+            if made_left == made_right == -1:
+                return True
+            halves = self.halves(max(made_left, made_right))
+            if halves is None:
+                return False
+            if made_left > made_right:
+                undone, left = made_left, halves[1]
+            else:
+                undone, right = made_right + 1, halves[0]
+        return False
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -91,12 +119,20 @@ class PieceEncoder:
         return next(self.automaton.iter_long(text, at))[1]
 
 
+_ASCII_PIECES, _PIECES = re.compile(ASCII_SPLIT_PATTERN), regex.compile(SPLIT_PATTERN)
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of a text that are encoded each on its own."""
+    return (_ASCII_PIECES if text.isascii() else _PIECES).findall(text)
+
+
 @functools.lru_cache(maxsize=2)
-def _encoder(entries: tuple[bytes, ...]) -> tuple[regex.Pattern, Memory]:
-    """One encoder per Python worker: the split pattern, and ids (as packed
-    numbers) by piece."""
+def _encoder(entries: tuple[bytes, ...]) -> tuple[Callable[[str], list[str]], Memory]:
+    """One encoder per Python worker: what splits a text into pieces, and ids (as
+    packed numbers) by piece."""
     encoder = PieceEncoder(list(entries))
-    return regex.compile(SPLIT_PATTERN), Memory(
+    return split_text, Memory(
         lambda piece: np.array(encoder.encode(piece.encode()), dtype="<i4").tobytes())
 
 
@@ -115,12 +151,12 @@ def encode(docs: DataFrame, entries: list[bytes], text_col: str = "text", out: s
     kept = [c for c in docs.columns if c != out]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern, known = _encoder(shared.value)
+        split, known = _encoder(shared.value)
         for batch in batches:
             begin, packed, size = 0, [], 0
             texts = batch[text_col]
             for row in range(batch.num_rows):
-                ids = b"".join(map(known.__getitem__, pattern.findall(texts[row].as_py() or "")))
+                ids = b"".join(map(known.__getitem__, split(texts[row].as_py() or "")))
                 packed.append(ids)
                 size += len(ids) // 4
                 if size >= _BATCH_TOKENS or row == batch.num_rows - 1:

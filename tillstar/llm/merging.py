@@ -9,6 +9,10 @@ from heapq import heapify, heappop, heappush
 #: letters, digits or other marks with one space in front, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: The same for texts of ASCII characters only, in the syntax of the faster ``re``.
+ASCII_SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                       r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
 #: The rank of neighbours that are never joined.
 NEVER = 1 << 62
 #: Up to this many parts, looking through all of them for the next merge is fastest.
