@@ -54,6 +54,22 @@ def test_target_like_documents_are_drawn(spark):
     assert resample(docs.limit(0), target, 0.6).collect() == []
 
 
+def test_few_bad_words_in_long_texts(spark):
+    """The insults are made up for the test."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        dull = rng.random() / 2
+        words = [f"{'dull' if rng.random() < dull else 'plain'}{rng.randrange(50)}" for _ in range(250)]
+        if i % 10 == 0:
+            words[rng.randrange(250)] = "zounderkite"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in resample(docs, docs.filter("doc_id % 10 != 0 and doc_id % 2 = 0"), share=0.9).collect() if r.kept}
+    assert sum(i % 10 == 0 for i in kept) < 20  # of 40; a mean over the whole text keeps 32
+    assert len(kept) >= 350
+
+
 def test_kth_largest(spark):
     values = [random.Random(1).randrange(-10**12, 10**12) for _ in range(500)] + [7] * 20
     rows = spark.createDataFrame([(v,) for v in values], "v long")

@@ -2,8 +2,9 @@
 
 Two generative models are counted over hashed word unigrams and bigrams, one of the
 target documents and one of all raw documents. A document's weight is the
-log ratio of its probabilities under the two, for n-grams of a standard length of text,
-so that documents of any length compare. Gumbel noise on the log weight and a
+log ratio of the probabilities of its worst stretch under the two, for n-grams of a standard
+length of text, so that documents of any length compare and a few insults in a long text
+are not lost in its mean. Gumbel noise on the log weight and a
 top-k draw k documents without replacement in proportion to their weights.
 """
 
@@ -35,7 +36,7 @@ def _buckets(texts: pa.Array, buckets: int):
         yield begin, end, (both >> np.uint64(24)).astype(np.int64) % buckets, words.bounds * 2
 
 
-def log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text", buckets: int = 10_000,
+def log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text", buckets: int = 1_000_000,
                smoothing: float = 1.0) -> np.ndarray:
     """For every bucket, the log of its probability in ``target`` over that in ``raw``.
 
@@ -49,9 +50,22 @@ def log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text", bucket
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
-def log_weights(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", standard: int = 200) -> DataFrame:
-    """Adds log_weight: the mean log ratio of the text's n-grams times ``standard``;
-    null for a text without words."""
+def _worst(ratios: np.ndarray, bounds: np.ndarray, stretch: int) -> np.ndarray:
+    """The smallest mean of ``stretch`` numbers in a row, or of all if there are fewer, between each
+    two bounds; NaN if there are none."""
+    out, sizes = np.full(len(bounds) - 1, np.nan), np.diff(bounds)
+    if len(ratios):
+        sums = np.concatenate([[0], np.cumsum(ratios)])
+        ends = np.minimum(np.arange(len(ratios)) + stretch, np.repeat(bounds[1:], sizes))
+        begins = np.maximum(ends - stretch, np.repeat(bounds[:-1], sizes))
+        out[sizes > 0] = np.minimum.reduceat((sums[ends] - sums[begins]) / (ends - begins), bounds[:-1][sizes > 0])
+    return out
+
+
+def log_weights(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", standard: int = 200,
+                stretch: int = 3) -> DataFrame:
+    """Adds log_weight: the mean log ratio of the n-grams in the text's worst ``stretch`` words times
+    ``standard``; null for a text without words."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
     kept = [c for c in docs.columns if c not in (text_col, "log_weight")]
 
@@ -59,10 +73,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", sta
         for batch in batches:
             weights = np.full(batch.num_rows, np.nan)
             for begin, end, grams, bounds in _buckets(batch[text_col], len(shared.value)):
-                sums = np.concatenate([[0], np.cumsum(shared.value[grams])])
-                counts = np.diff(bounds)
-                has = counts > 0
-                weights[begin:end][has] = standard * np.diff(sums[bounds])[has] / counts[has]
+                weights[begin:end] = standard * _worst(shared.value[grams].reshape(-1, 2).mean(axis=1), bounds // 2, stretch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array(weights, from_pandas=True)], names=[*kept, "log_weight"])
 

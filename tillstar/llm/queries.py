@@ -28,12 +28,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents drawn for their likeness to labelled good ones (quality 1, not toxic);
-    85 of 100 are kept."""
+    """Documents drawn for their likeness to labelled good ones (quality 1, not toxic).
+
+    As many are kept as the labels call good, and a twentieth more: good documents near the
+    edge would else lose their places to others by chance. Without labels all are kept."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
-        (F.min("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")).filter("good and not toxic")
-    return importance.resample(docs, docs.join(good, "doc_id", "left_semi"), share=0.85)
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        ((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
+    good = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
+    share = 1.0 if good is None else min(1.0, 1.05 * good)
+    return importance.resample(docs, docs.join(labels.filter("good"), "doc_id", "left_semi"), share)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
