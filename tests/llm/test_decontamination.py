@@ -42,6 +42,18 @@ def test_planted_items_are_found(spark, monkeypatch, item_bytes):
             assert texts[r.doc_id].lower().split()[r.start_word:r.end_word] == items[r.item_id][1]
 
 
+def test_items_with_other_words_at_both_ends(spark):
+    rng = random.Random(22)
+    items = [(i, _words(rng, (20, 39, 59)[i % 3])) for i in range(60)]
+    docs = []
+    for i, words in items:
+        ends = 1 if len(words) == 20 else 2
+        docs.append((i, " ".join(_words(rng, 50) + ["other"] * ends + words[ends:-ends] + ["other"] * ends + _words(rng, 50))))
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(5)
     index = ItemIndex([(i, " ".join(_words(random.Random(i), 40))) for i in range(50)], 5)

@@ -1,10 +1,10 @@
 """Benchmark decontamination: documents that hold items of a benchmark.
 
 Every window of a document's words about as long as an item, and as half of it, gets a
-64-bit SimHash; so do the first and last such windows of each item. Four tables of 16-bit
+64-bit SimHash; so do the first and last windows of each item, and its half-length ones at every place. Four tables of 16-bit
 blocks find all pairs of fingerprints that differ in three bits at most: one of
 the blocks must then be equal. An item with an edit in one place still has an
-untouched half. Each candidate is verified exactly, by the weight of the item's word
+untouched half, and one with edits at both ends an untouched middle. Each candidate is verified exactly, by the weight of the item's word
 shingles that stand around the window in the document; a shingle that many
 items share weighs less.
 
@@ -69,9 +69,10 @@ class ItemIndex:
                 for shingle in own.tolist():
                     weight[shingle] += 1
                 sums = _running_bits(words.hashes[lo:hi])
-                for length in {_length(n), _length(max(size, n // 2))}:
+                half = _length(max(size, n // 2))
+                for length in {_length(n), half}:
                     prints = _fingerprints(sums, length)
-                    for at in {0, n - length}:
+                    for at in range(n - length + 1) if length == half else {0, n - length}:
                         marks[length].append((prints[at], len(self.items), at))
                 self.items.append((items[begin + i][0], n, own))
         self.weights = [np.array([1 / weight[s] for s in own.tolist()]) for _, _, own in self.items]
