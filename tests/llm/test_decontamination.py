@@ -54,6 +54,17 @@ def test_items_with_other_words_at_both_ends(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_items_with_words_put_in(spark):
+    rng = random.Random(23)
+    items = [(i, _words(rng, 40)) for i in range(40)]
+    docs = [(i, " ".join(_words(rng, 50) + words[:20] + _words(rng, 4 + i % 12) + words[20:] + _words(rng, 50)))
+            for i, words in items]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 3), r.start_word, r.end_word) for r in found) == [
+        (i, i, round(32 / 36, 3), 50, 94 + i % 12) for i, _ in items]
+
+
 def test_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(5)
     index = ItemIndex([(i, " ".join(_words(random.Random(i), 40))) for i in range(50)], 5)

@@ -5,7 +5,7 @@ Every window of a document's words about as long as an item, and as half of it,
 blocks find all pairs of fingerprints that differ in three bits at most: one of
 the blocks must then be equal. An item with an edit in one place still has an
 untouched half, and one with edits at both ends an untouched middle. Each candidate is verified exactly, by the weight of the item's word
-shingles that stand around the window in the document; a shingle that many
+shingles that stand around its windows in the document, also with words put in between; a shingle that many
 items share weighs less.
 
 Documents are read once and never moved. Items travel to them in blocks of a fixed size.
@@ -14,6 +14,7 @@ Documents are read once and never moved. Items travel to them in blocks of a fix
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
@@ -54,6 +55,18 @@ def _fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     return np.packbits(most, axis=1).view(np.uint64).ravel()
 
 
+def _narrowest(places: np.ndarray, kinds: np.ndarray) -> tuple[int, int]:
+    """First and last place of the shortest stretch that holds every kind."""
+    latest, total, best = {}, len(np.unique(kinds)), (int(places[0]), int(places[-1]))
+    for end, kind in zip(places.tolist(), kinds.tolist()):
+        latest.pop(kind, None)
+        latest[kind] = end
+        begin = next(iter(latest.values()))
+        if len(latest) == total and end - begin < best[1] - best[0]:
+            best = begin, end
+    return best
+
+
 class ItemIndex:
     """Fingerprints and weighted shingles of a block of items."""
 
@@ -113,17 +126,32 @@ class ItemIndex:
         if not candidates:
             return []
         shingles, bounds = words.shingles(self.size)
-        best = {}
+        best, places = {}, defaultdict(list)
         for text, item, start in sorted(candidates):
-            name, n, own = self.items[item]
-            first = start - words.bounds[text]
-            here = shingles[bounds[text] + max(first, 0):
-                            min(bounds[text] + max(first + n - self.size + 1, 0), bounds[text + 1])]
-            weights = self.weights[item]
-            similarity = float(weights[np.isin(own, here)].sum() / weights.sum())
-            if similarity >= least and similarity > best.get((text, item), (0,))[0]:
-                end = min(first + n, words.bounds[text + 1] - words.bounds[text])
-                best[text, item] = similarity, int(max(first, 0)), int(end)
+            places[text, item].append(start - int(words.bounds[text]))
+        for (text, item), firsts in places.items():
+            _, n, own = self.items[item]
+            weights, here = self.weights[item], shingles[bounds[text]: bounds[text + 1]]
+            length, found = int(words.bounds[text + 1] - words.bounds[text]), (0.0,)
+            for first in firsts:
+                share = np.isin(own, here[max(first, 0): max(first + n - self.size + 1, 0)])
+                similarity = float(weights[share].sum() / weights.sum())
+                if similarity > found[0]:
+                    found = similarity, max(first, 0), min(first + n, length)
+            # words put into the item move its end away from its begin
+            for i, first in enumerate(firsts if found[0] < 1 else []):
+                last = firsts[bisect_left(firsts, first + n, i) - 1]
+                low = max(first - n // 4, 0)
+                part = here[low: max(last + n + n // 4 - self.size + 1, 0)]
+                at = np.flatnonzero(np.isin(part, own))
+                which = np.searchsorted(own, part[at])
+                share = np.unique(which)
+                similarity = float(weights[share].sum() / weights.sum())
+                if similarity > found[0]:
+                    begin, end = _narrowest(at, which)
+                    found = similarity, low + begin, low + end + self.size
+            if found[0] >= least:
+                best[text, item] = found
         return [(text, self.items[item][0], *rest) for (text, item), rest in best.items()]
 
 
