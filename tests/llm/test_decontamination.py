@@ -65,6 +65,17 @@ def test_items_with_words_put_in(spark):
         (i, i, round(32 / 36, 3), 50, 94 + i % 12) for i, _ in items]
 
 
+def test_same_similarity_for_any_number_of_blocks(spark, monkeypatch):
+    rng = random.Random(24)
+    start = _words(rng, 12)
+    items = [(i, start + _words(rng, 28)) for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(w[6:])) for i, w in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    whole = sorted(find_items(docs, benchmark).collect())
+    monkeypatch.setattr(module, "ITEM_BYTES", 500)
+    assert len(whole) == 12 and sorted(find_items(docs, benchmark).collect()) == whole
+
+
 def test_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(5)
     index = ItemIndex([(i, " ".join(_words(random.Random(i), 40))) for i in range(50)], 5)

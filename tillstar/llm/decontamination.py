@@ -70,7 +70,9 @@ def _narrowest(places: np.ndarray, kinds: np.ndarray) -> tuple[int, int]:
 class ItemIndex:
     """Fingerprints and weighted shingles of a block of items."""
 
-    def __init__(self, items: list[tuple[object, str]], size: int):
+    def __init__(self, items: list[tuple[object, str]], size: int, shared: dict[int, int] | None = None):
+        """``shared`` has the number of items for every shingle that several items of the whole
+        benchmark hold; without it, ``items`` are the whole benchmark."""
         self.size, self.items, weight = size, [], defaultdict(int)
         marks = defaultdict(list)
         for begin, _, words in sliced(pa.array([text for _, text in items], pa.string())):
@@ -88,6 +90,8 @@ class ItemIndex:
                     for at in range(n - length + 1) if length == half else {0, n - length}:
                         marks[length].append((prints[at], len(self.items), at))
                 self.items.append((items[begin + i][0], n, own))
+        if shared is not None:
+            weight = defaultdict(lambda: 1, shared)
         self.weights = [np.array([1 / weight[s] for s in own.tolist()]) for _, _, own in self.items]
         self.tables = {}
         for length, found in marks.items():
@@ -155,6 +159,21 @@ class ItemIndex:
         return [(text, self.items[item][0], *rest) for (text, item), rest in best.items()]
 
 
+def _item_shingles(size: int):
+    """The different shingles of every item, with the item's block."""
+    def run(batches):
+        for batch in batches:
+            for begin, _, words in sliced(batch["text"]):
+                shingles, bounds = words.shingles(size)
+                for i in np.flatnonzero(np.diff(words.bounds) >= size).tolist():
+                    own = np.unique(shingles[bounds[i]: bounds[i + 1]]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(own), batch["block"][begin + i].as_py(), dtype=np.int64)), pa.array(own)],
+                        names=["block", "shingle"])
+
+    return run
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, end_word): each item found in each document, at
     its best place.
@@ -168,10 +187,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size:
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // ITEM_BYTES))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    shingles = items.mapInArrow(_item_shingles(size), "block long, shingle long")
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     found = None
     for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r.item_id, r.text) for r in own])
+        own = [(r.item_id, r.text) for r in items.filter(F.col("block") == block).collect()]
+        several = None if blocks == 1 else {
+            r.shingle % (1 << 64): r.n
+            for r in shingles.filter(F.col("block") == block).select("shingle").distinct().join(counts, "shingle").collect()}
+        shared = docs.sparkSession.sparkContext.broadcast((own, several))
         part = texts.mapInArrow(_searcher(shared, least, size),
                                 "doc_id long, item_id long, similarity double, start_word long, end_word long")
         found = part if found is None else found.unionByName(part)
@@ -180,7 +205,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, size:
 
 def _searcher(shared, least: float, size: int):
     def run(batches):
-        index = ItemIndex(shared.value, size)
+        items, several = shared.value
+        index = ItemIndex(items, size, several)
         for batch in batches:
             rows = [(begin + text, *rest) for begin, _, words in sliced(batch["text"], _SLICE_BYTES)
                     for text, *rest in index.search(words, least)]
