@@ -64,6 +64,16 @@ def test_terms_that_give_an_entity_away(spark):
     assert clean[300] == "Only Copies <EMAIL> here"
 
 
+def test_copies_do_not_make_a_term_common(spark):
+    rng = random.Random(4)
+    filler = lambda n: " ".join(rng.choice(["river", "stone", "cloud", "meadow", "window", "garden"]) for _ in range(n))
+    rows = [(i, f"{filler(6)} Quintaro kim@post.example {filler(6)}") for i in range(4)]
+    rows += [(i, rows[0][1]) for i in range(10, 100)]
+    rows += [(i, filler(30)) for i in range(100, 600)]
+    got = find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got for s in r.spans if s.value == "quintaro"} == {*range(4), *range(10, 100)}
+
+
 def test_overlaps_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "call +10.20.30.40 555 now"), (2, None)], "doc_id long, text string")
     out = {r.doc_id: r.clean for r in find_disclosures(docs).withColumn(

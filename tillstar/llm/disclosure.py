@@ -112,7 +112,8 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.75, support: int = 3
     ``found`` has row_key, text and spans. A term counts for an entity when they stand together in
     ``support`` different contexts at least, so copies of one text prove nothing. It discloses
     log2(N * together / (entity * term)) of the entity's log2(N / entity) bits, where N is the number
-    of texts, ``entity`` that of its contexts and ``term`` that of texts with the term. None if there are none."""
+    of different texts, ``entity`` that of its contexts and ``term`` that of different texts with the term. None if
+    there are none."""
     checkpoint_root(found.sparkSession)
     near = F.transform("spans", lambda s: F.struct(
         F.concat_ws(":", s["kind"], F.lower(s["value"])).alias("entity"),
@@ -126,9 +127,10 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.75, support: int = 3
                 .checkpoint())
     if together.isEmpty():
         return None
-    texts = found.count()
+    different = found.select("text", F.xxhash64("text").alias("text_key")).dropDuplicates(["text_key"])
+    texts = found.select(F.xxhash64("text").alias("text_key")).distinct().count()
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    terms = (found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+    terms = (different.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     bits = F.log2(F.lit(texts) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
     known = F.log2(F.lit(texts) / F.col("n_entity"))
