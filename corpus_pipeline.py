@@ -22,16 +22,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_rules.judge(docs, rules).filter("kept").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds _row, a number of each row's own, as a doc_id may be missing or repeated. Stages read stored
+    files, whose rows get the same numbers every time."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of every group of near duplicates."""
-    spare = ngram_join(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    groups = ngram_join(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+              .agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
