@@ -14,12 +14,17 @@ from tillstar.llm import byte_pairs, disclosure, importance, language_id, qualit
 from tillstar.llm.chat import format_chats, read_turns, unescape
 from tillstar.llm.decontamination import find_items
 from tillstar.llm.ngram_join import ngram_join
+from tillstar.llm.packing import cut_texts, pack_pieces
 from tillstar.llm.passages import repeated_passages
+from tillstar.llm.periodic_runs import collapse_runs
+from tillstar.llm.pivot_clusters import cluster_vectors
 from tillstar.llm.token_counts import TokenizerFile, count_tokens
 from tillstar.sources.tables import read_table
 
 #: Tokens that a document may have in a training window.
 TOKEN_LIMIT = 1024
+#: Components of an embedding.
+EMBEDDING_SIZE = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -116,6 +121,45 @@ def chat_digests(rows: DataFrame) -> DataFrame:
                     F.length("formatted").cast("long").alias("formatted_chars"), "in_order"))
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest one, and digests of
+    all runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the whole embeddings, in units of 1/1024, after ten rounds: (vec_id, cluster, distance,
+    cluster_inertia, inertia, centroid_sha256).
+
+    Vectors without 64 finite components are left out. The vectors to start with are chosen by a
+    hash of vec_id, so every run gives the same clusters."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = (read_table(spark, data_dir, "embeddings").filter(F.size("embedding") == EMBEDDING_SIZE).filter(finite)
+               .select("vec_id", whole.alias("vector")))
+    by_hash = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found, centres = cluster_vectors(vectors, lambda rows: rows.orderBy(by_hash), clusters=8, rounds=10)
+    found = found.checkpoint()
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = spark.createDataFrame([(i, ",".join(map(str, c.tolist()))) for i, c in enumerate(centres)], "cluster int, numbers string")
+    return (found.join(F.broadcast(sums), "cluster").join(F.broadcast(digests), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", sums.select(F.sum("cluster_inertia")).scalar().alias("inertia"),
+                    F.sha2("numbers", 256).alias("centroid_sha256")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents packed into sequences of 2,048 tokens: (doc_id, piece, start, length, ids_crc32, sequence_id, offset)."""
+    pieces = cut_texts(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that stand in documents."""
     return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
