@@ -33,25 +33,39 @@ def test_nothing_to_learn(spark):
 
 
 def test_ratios_equal_plain_counts(spark):
-    target = spark.createDataFrame([("a b",)], "text string")
-    raw = spark.createDataFrame([("a b",), ("c",), (None,)], "text string")
-    ratios = log_ratios(target, raw, buckets=1 << 16)
+    docs = spark.createDataFrame([("a b", True), ("c", None), (None, True)], "text string, in_target boolean")
+    ratios = log_ratios(docs, buckets=1 << 16)
     size = 1 << 16
     assert math.isclose(ratios.min(), math.log(1 / (4 + size)) - math.log(3 / (6 + size)))
     assert math.isclose(ratios.max(), math.log(3 / (4 + size)) - math.log(3 / (6 + size)), rel_tol=1e-6) or \
         math.isclose(ratios.max(), math.log(2 / (4 + size)) - math.log(2 / (6 + size)), rel_tol=1e-6)
 
 
+def test_weights_equal_a_plain_count_of_words_and_pairs(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 12))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, i < 20) for i, t in enumerate(texts)], "doc_id long, text string, in_target boolean")
+    grams = [[(w, (w, *t.split()[i + 1: i + 2])) for i, w in enumerate(t.split())] for t in texts]
+    # the last word of a text has no next one and counts twice
+    grams = [[(w, pair if len(pair) == 2 else w) for w, pair in words] for words in grams]
+    good, every = ([g for words in some for both in words for g in both] for some in (grams[:20], grams))
+    size = 1_000_000
+    ratio = {g: math.log((good.count(g) + 1) / (len(good) + size)) - math.log((every.count(g) + 1) / (len(every) + size)) for g in every}
+    for r in resample(docs, share=0.5).collect():
+        means = [(ratio[a] + ratio[b]) / 2 for a, b in grams[r.doc_id]]
+        worst = min(sum(part) / len(part) for i in range(max(1, len(means) - 2)) if (part := means[i: i + 3]))
+        assert math.isclose(r.log_weight, 200 * worst, rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_target_like_documents_are_drawn(spark):
     rng = random.Random(4)
     rows = [(i, _prose(rng, "xa" if i % 4 else "yb")) for i in range(400)]
     docs = spark.createDataFrame(rows + [(900, None), (901, " ")], "doc_id long, text string")
-    target = docs.filter("doc_id % 4 != 0 and doc_id < 200")
-    got = resample(docs, target, share=0.6).collect()
+    got = resample(docs.withColumn("in_target", F.expr("doc_id % 4 != 0 and doc_id < 200")), share=0.6).collect()
     kept = [r.doc_id for r in got if r.kept]
     assert len(got) == 402 and len(kept) == 240
     assert sum(i % 4 == 0 for i in kept) == 0
-    assert resample(docs.limit(0), target, 0.6).collect() == []
+    assert resample(docs.limit(0).withColumn("in_target", F.lit(True)), 0.6).collect() == []
 
 
 def test_few_bad_words_in_long_texts(spark):

@@ -36,17 +36,17 @@ def _buckets(texts: pa.Array, buckets: int):
         yield begin, end, (both >> np.uint64(24)).astype(np.int64) % buckets, words.bounds * 2
 
 
-def log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text", buckets: int = 1_000_000,
-               smoothing: float = 1.0) -> np.ndarray:
-    """For every bucket, the log of its probability in ``target`` over that in ``raw``.
+def log_ratios(docs: DataFrame, target: str = "in_target", buckets: int = 1_000_000, smoothing: float = 1.0) -> np.ndarray:
+    """For every bucket, the log of its probability in the target documents over that in all of ``docs``.
 
-    Both are counted over all their rows."""
+    ``docs`` needs text and a boolean column ``target``. One pass counts both over all rows."""
     def found(batch):
-        for _, _, grams, _ in _buckets(batch["text"], buckets):
-            yield 0, grams
+        chosen = batch[target].fill_null(False).to_numpy(zero_copy_only=False)
+        for begin, end, grams, bounds in _buckets(batch["text"], buckets):
+            yield 0, grams[np.repeat(chosen[begin:end], np.diff(bounds))]
+            yield 1, grams
 
-    counts = [count_tables(rows.select(F.col(text_col).alias("text")), 1, buckets, found)[0] + smoothing
-              for rows in (target, raw)]
+    counts = count_tables(docs.select("text", target), 2, buckets, found) + smoothing
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
@@ -110,15 +110,18 @@ def _gumbel(seed: int, *columns: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, share: float, target: str = "in_target", seed: int = 0) -> DataFrame:
     """(doc_id, log_weight, priority, kept) for every row of ``docs``.
 
-    ``docs`` and ``target`` need a text column, ``docs`` also doc_id. kept is true for the
-    ``share`` of the documents with words that have the largest priorities, log_weight
-    plus Gumbel noise. Ties at the edge are all kept, so rows that repeat a document
+    ``docs`` needs doc_id, text and ``target``, a boolean column that marks the documents to be like; null is false.
+    log_weight is the log ratio of both models for 200 words like the text's worst stretch: 0 for a stretch as likely
+    among all documents as in the target. Gumbel noise has a spread of about 1.3, so chance decides between documents whose
+    log weights differ by a few units, and hardly ever against a difference of ten.
+    kept is true for the ``share`` of the documents with words that have the largest priorities, log_weight
+    plus noise. Ties at the edge are all kept, so rows that repeat a document
     stay or go together. A text without words has null weight and is not kept."""
     checkpoint_root(docs.sparkSession)
-    ratios = log_ratios(target, docs)
+    ratios = log_ratios(docs, target)
     noisy = F.round((F.col("log_weight") + _gumbel(seed, "doc_id", "log_weight")) * _UNITS).cast("long")
     scored = log_weights(docs.select("doc_id", "text"), ratios).withColumn("units", noisy).checkpoint()
     k = math.ceil(share * scored.filter("units is not null").count())

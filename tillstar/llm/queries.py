@@ -32,17 +32,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_sample(spark: SparkSession, data_dir: str, target_size: int = 20_000) -> DataFrame:
     """Documents drawn for their likeness to labelled good ones (quality 1, not toxic).
 
-    As many are kept as the labels call good, and a twentieth more: good documents near the
+    The target is learned from at most ``target_size`` good documents, chosen by a hash of doc_id, so that only their
+    ids travel. As many documents are kept as the labels call good, and a twentieth more: good ones near the
     edge would else lose their places to others by chance. Without labels all are kept."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
         ((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
     good = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
     share = 1.0 if good is None else min(1.0, 1.05 * good)
-    return importance.resample(docs, docs.join(labels.filter("good"), "doc_id", "left_semi"), share)
+    target = (labels.filter("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_size)
+              .select("doc_id", F.lit(True).alias("in_target")))
+    return importance.resample(docs.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left"), share)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
