@@ -79,7 +79,7 @@ def test_few_bad_words_in_long_texts(spark):
             words[rng.randrange(250)] = "zounderkite"
         rows.append((i, " ".join(words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = {r.doc_id for r in resample(docs, docs.filter("doc_id % 10 != 0 and doc_id % 2 = 0"), share=0.9).collect() if r.kept}
+    kept = {r.doc_id for r in resample(docs.withColumn("in_target", F.expr("doc_id % 10 != 0 and doc_id % 2 = 0")), share=0.9).collect() if r.kept}
     assert sum(i % 10 == 0 for i in kept) < 20  # of 40; a mean over the whole text keeps 32
     assert len(kept) >= 350
 
