@@ -26,26 +26,43 @@ _CROWD = 8
 #: Bundles are at least this small a part of the mean gap.
 _BUNDLE = 4
 _ORDER = ["size", "is_gap", "id"]
-#: Words whose ids a task remembers, and their longest length in bytes.
-_REMEMBERED, _LONGEST = 500_000, 64
+#: Bytes of words that a Python process remembers the ids of, and of texts that are encoded together.
+_REMEMBERED, _TOGETHER = 80 << 20, 4 << 20
+_MARKS = b".,;:!?"
 
 
 class _WordIds(dict):
-    """The token ids of words as little-endian 32-bit numbers, encoded when first asked for."""
+    """The token ids of words as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= _LONGEST:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+        self._size = 0
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encodes the words not yet known, all in one text, which is faster than one by one.
+
+        A mark behind a letter is a token of its own, so a word is encoded once, whatever mark follows it."""
+        if self._size > _REMEMBERED:
+            self.clear()
+            self._size = 0
+        unknown = [word for word in set().union(*texts) if word not in self]
+        marked = [word for word in unknown if word[-1] in _MARKS and word[-2:-1].isalpha()]
+        whole = set(unknown).difference(marked).union([word[:-1] for word in marked], [word[-1:] for word in marked])
+        self._encode([word for word in whole if word not in self])
+        self.update((word, self[word[:-1]] + self[word[-1:]]) for word in marked)
+
+    def _encode(self, new: list[bytes]) -> None:
+        self._size += sum(map(len, new)) + 100 * len(new)
+        plain = [word.decode() for word in new]
+        found = self._tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        begins = np.cumsum([0, *(len(word) + 1 for word in plain)])
+        bounds = 4 * np.searchsorted(np.array([begin for begin, _ in found.offsets]), begins)
+        packed = ids.tobytes()
+        self.update((word, packed[begin:end]) for word, begin, end in zip(new, bounds.tolist(), bounds[1:].tolist()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -54,12 +71,26 @@ def word_ids(tokenizer: str) -> _WordIds:
     return _WordIds(tokenizer)
 
 
+def _groups(texts: pa.Array) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """(first row, words of each text) for about ``_TOGETHER`` bytes of text at a time."""
+    first, held, size = 0, [], 0
+    for row, text in enumerate(texts):
+        data = (text.as_py() or "").encode()
+        held.append(data.split())
+        size += len(data)
+        if size >= _TOGETHER:
+            yield first, held
+            first, held, size = row + 1, [], 0
+    if held:
+        yield first, held
+
+
 def cut_texts(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The token ids of every text and ``end_id`` behind them, cut into pieces of ``capacity``:
     (doc_id, piece, start, length, token_ids).
 
     Only the last piece of a text may be shorter. token_ids holds little-endian 32-bit numbers, start the ids before the piece.
-    The tokenizer must drop white space, so that words encode the same alone and in a text. Null and empty texts
+    The tokenizer must drop white space and part letters from marks, so that words encode the same alone and in a text. Null and empty texts
     have one piece, ``end_id`` alone. Rows are handled one by one; other columns are ignored."""
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -69,11 +100,13 @@ def cut_texts(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
         ids_of = word_ids(shared.value)
         for batch in batches:
             rows, pieces = [], []
-            for row, text in enumerate(batch["text"]):
-                ids = b"".join([ids_of[word] for word in (text.as_py() or "").encode().split()]) + end
-                for at in range(0, len(ids), width):
-                    rows.append((row, at // width, at // 4))
-                    pieces.append(ids[at: at + width])
+            for first, texts in _groups(batch["text"]):
+                ids_of.learn(texts)
+                for row, words in enumerate(texts, first):
+                    ids = b"".join(map(ids_of.__getitem__, words)) + end
+                    for at in range(0, len(ids), width):
+                        rows.append((row, at // width, at // 4))
+                        pieces.append(ids[at: at + width])
             of, piece, start = np.array(rows, dtype=np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(of)), pa.array(piece.astype(np.int32)), pa.array(start),
