@@ -16,7 +16,7 @@ from tests.feeds import BASE, feed_frame, row
 FILES = {
     "sales_2024-01-01 08:00:00_a.csv": [row(), row(), row(city=""), row(invoice_id="101", quantity="3"),
                                         row(invoice_id="102", email="bad")],
-    "sales_2024-01-02 08:00:00_b.csv": [row(invoice_id="200", sale_date="2023-12-20"), row(invoice_id="201"),
+    "sales_2024-01-02 08:00:00_b.csv": [row(invoice_id="200", sale_date="2023-12-20"), row(invoice_id="201", product="Lamp,\n\"large\""),
                                         row(invoice_id="202", sale_time="25:00:00")],
     "sales_2024-01-03 08:00:00_c.csv": [row(invoice_id="300", unit_price="12.5")],
 }

@@ -5,12 +5,15 @@ session's checkpoint folder (see :mod:`tillstar.session`)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillstar.operators import dimensions, history, identity, integrity, ordering, quality, rules
-from tillstar.plans import cleaning, daily, reports, synth, views
+from tillstar.plans import cleaning, daily, reconciliation, reports, synth, views
 from tillstar.plans.load import BatchLoad
-from tillstar.plans.store import WarehouseStore
+from tillstar.plans.many_files import load_files
+from tillstar.plans.store import WarehouseStore, utc_now
 from tillstar.schemas import FEED_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from tillstar.session import checkpoint_root, new_work_dir
 from tillstar.sources import files, landing
@@ -252,13 +255,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning chain over every landed file: writes the judged rows once, in one folder
-    per outcome and file, and returns the kept rows. A very large file is written by many tasks."""
+    """The cleaning chain over every landed file: writes the judged rows once, in a folder
+    for each outcome, and returns the kept rows."""
     judged = quality.judge_rows(read_feed(spark, data_dir))
     out = new_work_dir(spark, "cleaned")
     judged = judged.withColumn("outcome", F.when(F.size("errors") == 0, "kept").otherwise("rejected"))
-    (judged.hint("rebalance", "outcome", "source_file")
-     .write.mode("errorifexists").partitionBy("outcome", "source_file").parquet(out))
+    judged.write.mode("errorifexists").partitionBy("outcome").parquet(out)
     stored = spark.read.schema(judged.schema).parquet(out)
     return quality.kept_rows(stored.filter(F.col("outcome") == "kept"))
 
@@ -274,7 +276,7 @@ def staging_load(spark: SparkSession, data_dir: str, file_name: str | None = Non
         kept = _clean(spark, data_dir, file_name).select(*STAGING_COLUMNS)
     store = WarehouseStore(spark, f"{checkpoint_root(spark)}/tillstar/staged")
     store.write("staging", kept, 0)
-    return store.latest("staging")
+    return store.latest("staging").select(*STAGING_COLUMNS)
 
 
 def cleaned_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +441,7 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- facts and the batch load
+# The warehouse tables of a data folder are taken as they are, so loads of many files don't refuse broken references.
 # These jobs load one landed file: ``file_name``, or the newest one, as batch ``batch_id``, or
 # the one after the last finished batch.
 
@@ -476,21 +479,22 @@ def new_lines_only(spark: SparkSession, data_dir: str, file_name: str | None = N
     return store.write("order_lines", plan.order_lines(), plan.batch_id).drop("load_batch")
 
 
-def _loaded_file(spark: SparkSession, data_dir: str, file_name: str | None,
-                 batch_id: int | None) -> tuple[WarehouseStore, DataFrame]:
+def _loaded_file(spark: SparkSession, data_dir: str, file_name: str | None, batch_id: int | None, clock=utc_now) -> tuple[WarehouseStore, DataFrame]:
     """A store that has loaded one file, and the audit row of the load."""
     file_name = file_name or _newest_name(spark, data_dir)
     feed = read_feed(spark, data_dir).filter(F.col("source_file") == file_name)
     kept, rejected = cleaning.clean_feed(feed)
     kept = ordering.with_file_order(kept, read_landed_files(spark, data_dir))
     store = _store(spark, data_dir, "load")
-    return store, store.load(kept, rejected, file_name, batch_id=batch_id)
+    return store, store.load(kept, rejected, file_name, clock=clock, batch_id=batch_id)
 
 
-def batch_audit(spark: SparkSession, data_dir: str, file_name: str | None = None,
-                batch_id: int | None = None) -> DataFrame:
-    """Loads a file and returns its audit row, written last."""
-    _, audit = _loaded_file(spark, data_dir, file_name, batch_id)
+def batch_audit(spark: SparkSession, data_dir: str, file_name: str | None = None, batch_id: int | None = None,
+                start: dt.datetime | None = None, finish: dt.datetime | None = None) -> DataFrame:
+    """Loads a file and returns its audit row, written last, with ``start`` and ``finish`` as
+    its times (by default when the load began and ended)."""
+    times = iter([start, finish])
+    _, audit = _loaded_file(spark, data_dir, file_name, batch_id, lambda: next(times) or utc_now())
     return audit.select("batch_id", "source_name", "start_time", "finish_time", "etl_errors", "rejected")
 
 
@@ -508,6 +512,35 @@ def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _store(spark, data_dir, "daily"))
 
 
+def multi_file_ingest(spark: SparkSession, data_dir: str, at_once: int = 1000) -> DataFrame:
+    """Loads all landed files that are not loaded yet, ``at_once`` at a time; returns what each one's
+    batch read, rejected and added to every table."""
+    return load_files(_store(spark, data_dir, "many"), read_landed_files(spark, data_dir), read_feed(spark, data_dir), at_once,
+                      check_keys=False)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed's files and the landed CSV texts, and reports what each left in quarantine."""
+    texts = read_table(spark, data_dir, "landed_csv")
+    scanned = scan_csv_texts(texts).checkpoint()
+    readable = scanned.groupBy(F.col("source_file").alias("file_name")).agg(F.min("readable").alias("readable"))
+    listed = read_landed_files(spark, data_dir).select("file_name", "modified_at", landing.names_match("header").alias("readable"))
+    # a text with a header only has no rows, but can be read
+    listing = listed.unionByName(texts.select("file_name", "modified_at").join(readable, "file_name", "left")
+                                 .fillna(True, "readable"))
+    rows = read_feed(spark, data_dir).unionByName(scanned.filter("readable").select("source_file", "row_idx", *FEED_COLUMNS))
+    store = _store(spark, data_dir, "quarantine")
+    load_files(store, listing, rows, check_keys=False)
+    return reconciliation.quarantine_report(store)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold in the clean feed against units in the warehouse, after loading every landed file."""
+    store = _store(spark, data_dir, "reconciled")
+    load_files(store, read_landed_files(spark, data_dir), read_feed(spark, data_dir), check_keys=False)
+    return reconciliation.load_reconciliation(store)
+
+
 # ---------------------------------------------------------------- checks
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,12 @@ def header_names(header_col: str = "header"):
     return F.transform(F.split(F.col(header_col), ","), strip_space)
 
 
+def names_match(header_col: str = "header"):
+    """Whether a header holds the expected names once each, in any order."""
+    expected = F.array(*[F.lit(name) for name in sorted(EXPECTED_HEADER)])
+    return F.coalesce(F.array_sort(header_names(header_col)) == expected, F.lit(False))
+
+
 def header_check(listing: DataFrame) -> DataFrame:
     """Files whose header is not exactly the expected sixteen names in the
     expected order: problem 'order' when the same names appear in another

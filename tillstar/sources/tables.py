@@ -26,8 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed feed: source_file, row_idx and the sixteen raw text columns."""
-    return read_table(spark, data_dir, "sales_feed").select("source_file", "row_idx", *FEED_COLUMNS)
+    """The landed feed: source_file, row_idx and the sixteen raw text columns.
+
+    A small feed may be stored so that a few tasks read all of it; its rows are then dealt out to
+    all cores, since parsing them takes longer than reading. A large feed is not moved."""
+    feed = read_table(spark, data_dir, "sales_feed").select("source_file", "row_idx", *FEED_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    return feed.repartition(cores, "source_file", "row_idx") if feed.rdd.getNumPartitions() < cores else feed
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
