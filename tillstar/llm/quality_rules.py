@@ -186,7 +186,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> list[
     rate = min(1.0, sample / max(given.count(), 1))
     chosen = (given.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < rate * 1_000_003)
               .groupBy("doc_id").agg((F.min("quality") == 0).alias("poor")))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about ``sample`` rows at most
+    # about ``sample`` rows; stored, so that statistics are computed for them alone
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
     values = features()
     table = (with_statistics(rows).filter(~base_failed())
              .select("poor", (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) == 0).alias("held"),
