@@ -184,10 +184,10 @@ def _content_hash(seed: int) -> Column:
 def flag_duplicates(prepared: DataFrame) -> DataFrame:
     """Adds ``_dup``: the row repeats a lower row_idx of the same file.
 
-    Only the file, the row index and 128 bits of content hash are shuffled. A grouped
-    minimum finds contents that occur more than once; its partial aggregation collapses
+    A grouped minimum over 128 bits of content hash finds contents that occur more than once; its partial aggregation collapses
     copies, so neither a large file nor a hot group of copies lands in one task. The few
-    repeated rows are then marked in the feed, by a broadcast when they fit."""
+    repeated rows are then marked in the feed, by a broadcast when they fit; only if they are too
+    many for one are the rows of the feed shuffled."""
     hashed = prepared.withColumns({"_h1": _content_hash(1), "_h2": _content_hash(2)})
     content = ["source_file", "_h1", "_h2"]
     repeated = (hashed.groupBy(*content).agg(F.min("row_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -236,7 +236,7 @@ def judge_rows(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
 
     ``errors`` is empty for a kept row; otherwise it holds the errors of the
     first rule that rejects the row (``missing_value`` once per missing
-    cell). The duplicate check shuffles hashes, never the content of all rows.
+    cell).
     """
     parsed = parse_rest(flag_duplicates(_prepared(feed, file_col)))
     inv, price, qty = F.col("_inv"), F.col("_price"), F.col("_qty")
