@@ -8,7 +8,7 @@ untouched half, and one with edits at both ends an untouched middle. Each candid
 shingles that stand around its windows in the document, also with words put in between; a shingle that many
 items share weighs less.
 
-Documents are read once and never moved. Items travel to them in blocks of a fixed size.
+Documents are never moved. Items travel to them in blocks of a fixed size, and each block reads the documents once.
 """
 
 from __future__ import annotations
