@@ -28,7 +28,8 @@ def _listing(spark):
 
 
 def test_quarantine_and_units_of_a_load(spark):
-    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="tillstar-reports-"))
+    unfinished = spark.createDataFrame([(1, "a.csv", dt.datetime(2024, 1, 1), None, None)], WAREHOUSE_SCHEMAS["etl_batch"])
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="tillstar-reports-"), {"etl_batch": unfinished})
     loaded = load_files(store, _listing(spark), feed_frame(spark, FILES)).orderBy("batch_id").collect()
     assert [(r.source_name, r.rows_read, r.rows_rejected, r.lines) for r in loaded] == [("a.csv", 4, 2, 4), ("b.csv", 2, 0, 4), ("c.csv", 0, 0, 0)]
     load_files(store, _listing(spark), feed_frame(spark, FILES))  # again: nothing to load, odd.csv is reported once
