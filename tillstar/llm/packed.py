@@ -1,16 +1,30 @@
-"""Two helpers for Arrow-batch operators: count tables of a fixed size, summed
-over all rows of a table, and the groups of rows that arrive sorted by a key."""
+"""Helpers for operators of several steps: count tables of a fixed size, summed over all rows of a table,
+the groups of rows that arrive sorted by a key, and steps whose shuffle files go once their result is stored."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Counters that travel in one row.
 _PART = 1 << 15
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made inside leave no shuffle files behind. Spark would else keep them until the
+    driver's next garbage collection, so that a job of several steps needs the disk of all of them."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
 
 
 def _pack(counts: np.ndarray) -> bytes:
