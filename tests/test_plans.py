@@ -23,3 +23,14 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     df = jobs.invoice_branch_collisions(spark, tiny_dir)
     plan = _plan(df)
     assert "ReadSchema: struct<invoice_id:int,branch_id:bigint>" in plan
+
+
+def test_cleaning_does_not_shuffle_the_feed(spark, tiny_dir):
+    # without a threshold, as with a large feed, Spark broadcasts nothing on its own
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.error_log_by_row(spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
