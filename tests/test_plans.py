@@ -34,3 +34,9 @@ def test_cleaning_does_not_shuffle_the_feed(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_price_change_effect_cleans_the_feed_once(spark, tiny_dir):
+    df = jobs.price_change_effect(spark, tiny_dir)
+    # what is left reads the stored days only
+    assert "FileScan" not in _plan(df)

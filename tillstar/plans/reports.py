@@ -118,7 +118,9 @@ def price_change_effect(clean: DataFrame) -> DataFrame:
     to one version, so days are numbered by version and no range join is needed."""
     product = Window.partitionBy("product_name", "product_line")
     by_day = product.orderBy("order_date")
-    days = price_days(clean, F.sum("amount").cast("long").alias("units"))
+    checkpoint_root(clean.sparkSession)
+    # read twice, and small next to the clean rows
+    days = price_days(clean, F.sum("amount").cast("long").alias("units")).checkpoint()
     changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_day))
     numbered = (days.withColumn("_changed", changed.cast("int"))
                 .withColumn("_version", F.sum("_changed").over(by_day)))
@@ -126,7 +128,7 @@ def price_change_effect(clean: DataFrame) -> DataFrame:
                 .agg(F.min("order_date").alias("date_from"), F.first("price").alias("price"),
                      F.sum("units").alias("units")))
     by_version = product.orderBy("date_from")
-    last_day = clean.select(F.max("order_date")).scalar()
+    last_day = days.select(F.max("order_date")).scalar()
     end = F.coalesce(F.lead("date_from").over(by_version), F.date_add(last_day, 1))
     return (versions.withColumn("days", F.datediff(end, "date_from"))
             .withColumn("units_per_day", F.col("units") / F.col("days"))
