@@ -1,6 +1,8 @@
 """The cleaning rules on hand-built rows with known outcomes."""
 
-from tillstar.operators.quality import judge_rows
+import re
+
+from tillstar.operators.quality import judge_rows, kept_rows, rejected_rows
 from tillstar.plans.cleaning import clean_feed, errors_json
 
 from tests.feeds import feed_frame, row
@@ -101,3 +103,16 @@ def test_errors_json_is_one_object_in_numeric_key_order(spark):
     parsed = json.loads(text)
     assert list(parsed) == sorted(parsed, key=int)
     assert parsed["1"] == ["duplicate"] and parsed["2"] == ["missing_value", "missing_value"]
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark, capsys):
+    """The JVM never compiles a method of more than 8,000 bytes, which makes it many times slower."""
+    judged = judge_rows(feed_frame(spark, {"a.csv": [row()]}))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (kept_rows(judged), rejected_rows(judged)):
+            rows.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) <= 8000, sizes
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
