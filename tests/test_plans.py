@@ -3,6 +3,8 @@
 import pytest
 
 from tillstar import jobs
+from tillstar.plans import reports
+from tests.feeds import feed_frame, listing_frame, row
 
 PLANNED = ["orders_details", "error_log_by_row", "daily_branch_sales", "load_clients", "resolve_order_lines",
            "scd2_change_points", "client_purchase_summary", "shared_phone_clients", "replayed_files"]
@@ -40,3 +42,19 @@ def test_price_change_effect_cleans_the_feed_once(spark, tiny_dir):
     df = jobs.price_change_effect(spark, tiny_dir)
     # what is left reads the stored days only
     assert "FileScan" not in _plan(df)
+
+
+def test_replayed_files_shuffles_only_rows_of_paired_files(spark):
+    feed = feed_frame(spark, {"a.csv": [row(), row(city="Bree")], "b.csv": [row(), row(city="Bree")], "c.csv": [row()]})
+    listing = listing_frame(spark, [("a.csv", "2024-01-02 08:00:00"), ("b.csv", "2024-01-03 08:00:00"), ("c.csv", "2024-01-04 08:00:00")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.replayed_files(feed, listing)
+        plan = _plan(found)
+        rows = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == [("b.csv", "a.csv", 2)]
+    # both sides meet their pairs before they are shuffled to meet each other
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 3

@@ -9,6 +9,9 @@ from tillstar.operators.history import change_points, price_days
 from tillstar.schemas import FEED_COLUMNS
 from tillstar.session import checkpoint_root
 
+#: Repeated files, a few names each, that are held in the memory of every executor.
+MOST_BROADCAST = 1_000_000
+
 
 def daily_branch_sales(clean: DataFrame) -> DataFrame:
     """Lines, distinct invoices, units and revenue per branch and day."""
@@ -76,7 +79,9 @@ def replayed_files(feed: DataFrame, landed_files: DataFrame) -> DataFrame:
     values). Within a group of equal summaries every file is paired with the
     group's earliest file only, never with all others, and each pair is
     confirmed by an exact row-by-row comparison, so a hash collision cannot
-    report a false copy."""
+    report a false copy. The pairs are found first and sent to all tasks, so that
+    only rows of paired files are shuffled."""
+    checkpoint_root(feed.sparkSession)
     cells = [F.col(c) for c in FEED_COLUMNS]
     row_hash = F.xxhash64(F.col("row_idx"), *[F.coalesce(c, F.lit("\u0000")) for c in cells],
                           *[c.isNull() for c in cells])
@@ -88,13 +93,17 @@ def replayed_files(feed: DataFrame, landed_files: DataFrame) -> DataFrame:
                                                       F.col("path").asc_nulls_last(), "source_file")
     ranked = (summary.withColumn("_rank", F.row_number().over(w))
               .withColumn("original", F.first("source_file").over(w)))
-    pairs = ranked.filter("_rank > 1").select(F.col("source_file").alias("file"), "original", "rows")
+    pairs = ranked.filter("_rank > 1").select(F.col("source_file").alias("file"), "original", "rows").checkpoint()
+    originals = pairs.select("original").distinct()
+    if pairs.count() <= MOST_BROADCAST:
+        pairs, originals = F.broadcast(pairs), F.broadcast(originals)
     left = feed.select(F.col("source_file").alias("file"), "row_idx", F.struct(*cells).alias("_v"))
-    right = feed.select(F.col("source_file").alias("original"), "row_idx", F.struct(*cells).alias("_w"))
-    matched = (pairs.select("file", "original").join(left, ["file"]).join(right, ["original", "row_idx"])
+    right = (feed.select(F.col("source_file").alias("original"), "row_idx", F.struct(*cells).alias("_w"))
+             .join(originals, "original", "left_semi"))
+    matched = (left.join(pairs.drop("rows"), "file").join(right, ["original", "row_idx"])
                .filter(F.col("_v") == F.col("_w"))
                .groupBy("file", "original").agg(F.count(F.lit(1)).alias("_matched")))
-    return (pairs.join(matched, ["file", "original"]).filter(F.col("_matched") == F.col("rows"))
+    return (matched.join(pairs, ["file", "original"]).filter(F.col("_matched") == F.col("rows"))
             .select(F.col("file").alias("file_name"), "original", "rows"))
 
 
