@@ -95,3 +95,23 @@ def test_stop_and_restart_equals_one_run(spark, scratch):
         a = one.table(table)
         b = two.table(table)
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), table
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i in range(120):
+        with open(f"{landing}/sales {i}.csv", "w") as f:
+            f.write(",".join(EXPECTED_HEADER) + "\n" + ",".join(row(email="bad")) + "\n")
+    counts = monitors.streaming_error_counts(spark, landing, f"{scratch}/errors").collect()
+    assert [(r.error, r.rows, r.files) for r in counts] == [("invalid_email", 120, 120)]
+    assert [name for name in os.listdir(f"{scratch}/errors/deltas") if name.startswith("epoch=")] == ["epoch=0"]
+
+
+def test_first_lines_of_many_files(spark, scratch):
+    texts = {"a b.csv": "x,y\n1,2\n", "c.csv": "z\n", "empty.csv": ""}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    lines = ingest.first_lines(spark, [f"{scratch}/{name}" for name in texts])
+    assert {path.rsplit("/", 1)[1]: line for path, line in lines.items()} == {"a%20b.csv": "x,y", "c.csv": "z"}
